@@ -101,3 +101,21 @@ AGE_BAND_EDGES = [0, 25, 50, 100]
 
 # Significance level of the hypothesis tests.
 ALPHA = 0.05
+
+# Declared schema of the property records, used to read them from text formats.
+PROPERTY_SCHEMA = (
+    "id bigint, parcelid bigint, fips int, regionidcounty int, airconditioningtypeid int, "
+    "architecturalstyletypeid int, basementsqft double, bathroomcnt double, bedroomcnt double, "
+    "buildingclasstypeid int, buildingqualitytypeid int, calculatedbathnbr double, decktypeid int, "
+    "calculatedfinishedsquarefeet double, finishedsquarefeet12 double, finishedsquarefeet15 double, "
+    "finishedsquarefeet50 double, fireplacecnt double, fullbathcnt double, garagecarcnt double, "
+    "garagetotalsqft double, hashottuborspa string, heatingorsystemtypeid int, latitude double, "
+    "longitude double, lotsizesquarefeet double, poolcnt double, poolsizesum double, "
+    "propertycountylandusecode string, propertylandusetypeid int, propertyzoningdesc string, "
+    "rawcensustractandblock double, regionidcity int, regionidneighborhood int, regionidzip int, "
+    "roomcnt double, storytypeid int, threequarterbathnbr double, typeconstructiontypeid int, "
+    "unitcnt double, yardbuildingsqft17 double, yearbuilt int, numberofstories double, "
+    "fireplaceflag string, structuretaxvaluedollarcnt double, taxvaluedollarcnt double, "
+    "assessmentyear int, landtaxvaluedollarcnt double, taxamount double, taxdelinquencyflag string, "
+    "taxdelinquencyyear int, censustractandblock double"
+)
