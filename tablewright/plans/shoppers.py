@@ -158,8 +158,6 @@ def wrangle_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Embedded Derby driver shipped with Spark's own metastore support.
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-# Column types for the shopper table in a database (text kept as VARCHAR, not CLOB).
-SHOPPER_DB_TYPES = "gender VARCHAR(256)"
 
 
 def load_shoppers_jdbc_table(spark: SparkSession, url: str, table: str = "customers", partitions: int = 8,
