@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The UDFs below are shipped to Python workers by value, so executors need only
 # NumPy and pandas, not this package.
@@ -109,12 +110,12 @@ def _to_series(values: np.ndarray, index) -> pd.Series:
     return s.where(~np.isnan(s), None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_p_udf(t: pd.Series, v: pd.Series) -> pd.Series:
     return _to_series(t_two_sided_p_values(t.astype("float64"), v.astype("float64")), t.index)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _f_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return _to_series(f_upper_p_values(f.astype("float64"), d1.astype("float64"), d2.astype("float64")), f.index)
 
