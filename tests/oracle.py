@@ -34,6 +34,8 @@ def normalize(v, digits: int = 9):
             return ("inf", v > 0)
         if v == 0:
             return ("num", 0.0)
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return ("num", v)
         return ("num", float(f"{v:.{digits}g}"))
     if isinstance(v, dt.datetime):
         return ("time", v.isoformat())
