@@ -1,5 +1,6 @@
-"""K-means: MLlib fits polished to an exact fixed point, fixed-start Lloyd iterations,
-nearest-centroid assignment, elbow sweeps and cluster profiles.
+"""K-means: batched k-means++ (or MLlib) fits polished to an exact fixed point,
+fixed-start Lloyd iterations, nearest-centroid assignment, elbow sweeps and
+cluster profiles.
 
 Every Lloyd step is one distributed aggregate over the (persisted) feature rows
 with the k centroids shipped as literals, so lineage never grows across
@@ -69,24 +70,26 @@ class LloydStep:
 def lloyd_step(points: DataFrame, features: Sequence[str], centroids: Sequence[Sequence[float]]) -> LloydStep:
     """Assign every point to its nearest centroid and move each centroid to its members' mean.
 
-    An empty cluster keeps its centroid. ``inertia`` is measured against the
-    centroids given (those the assignment used).
+    One global aggregate (no shuffle by cluster) sums members, squared distances
+    and feature values per cluster. An empty cluster keeps its centroid.
+    ``inertia`` is measured against the centroids given (those the assignment used).
     """
     assigned = with_nearest(points, features, centroids, "__c")
-    rows = assigned.groupBy("__c").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("__d2").alias("__sse"),
-        *[F.avg(col(f).cast("double")).alias(f"__m{i}") for i, f in enumerate(features)]).collect()
-    by_c = {r["__c"]: r for r in rows}
-    new, sizes = [], []
+    aggs = []
+    for j in range(len(centroids)):
+        member = F.col("__c") == j
+        aggs += [F.count_if(member).alias(f"__n{j}"), F.sum(F.when(member, F.col("__d2"))).alias(f"__sse{j}")]
+        aggs += [F.avg(F.when(member, col(f).cast("double"))).alias(f"__m{j}_{i}") for i, f in enumerate(features)]
+    row = assigned.agg(*aggs).collect()[0]
+    new, sizes, inertia = [], [], 0.0
     for j, old in enumerate(centroids):
-        r = by_c.get(j)
-        if r is None:
+        n = int(row[f"__n{j}"])
+        sizes.append(n)
+        if n == 0:
             new.append([float(v) for v in old])
-            sizes.append(0)
         else:
-            new.append([float(r[f"__m{i}"]) for i in range(len(features))])
-            sizes.append(int(r["__n"]))
-    inertia = float(sum(r["__sse"] for r in rows))
+            new.append([float(row[f"__m{j}_{i}"]) for i in range(len(features))])
+            inertia += float(row[f"__sse{j}"])
     return LloydStep(new, sizes, inertia)
 
 
@@ -142,35 +145,56 @@ def polish(points: DataFrame, features: Sequence[str], centroids: Sequence[Seque
     return KMeansResult(list(features), [list(c) for c in cur], step.sizes, step.inertia, it)
 
 
-def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 514, restarts: int = 3,
-           max_iter: int = 100) -> KMeansResult:
-    """Euclidean k-means on unscaled features of the rows with all features present.
-
-    MLlib fits from ``restarts`` k-means|| initializations (seeds ``seed``,
-    ``seed + 1``, ...), the one with the lowest cost is polished to an exact
-    fixed point, and clusters are numbered by ascending centroid.
-    """
+def _mllib_start(pts: DataFrame, features: Sequence[str], k: int, seed: int, restarts: int,
+                 max_iter: int) -> list[list[float]]:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = used_rows(df, features).select(*[clean_double(df, f).alias(f) for f in features])
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(pts)
+    vec = vec.select("__features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(pts)
-        vec = vec.select("__features").persist(StorageLevel.MEMORY_AND_DISK)
         best = None
         for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-12, featuresCol="__features",
+            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-6, featuresCol="__features",
                            initMode="k-means||").fit(vec)
             cost = model.summary.trainingCost
             if best is None or cost < best[0]:
                 best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+        return best[1]
+    finally:
         vec.unpersist()
-        return polish(pts, features, best[1])
+
+
+def kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 514,
+                restarts: int = 10, method: str = "kmeans++", max_iter: int = 300) -> dict[int, KMeansResult]:
+    """Converged Euclidean k-means for each k on the rows with all features present.
+
+    ``method='kmeans++'`` runs ``restarts`` k-means++ starts for every k at once
+    (see ``kmeans_batch``) and keeps the lowest inertia per k; ``method='mllib'``
+    fits MLlib's k-means|| instead. Either way the best fit is polished to an
+    exact fixed point with Spark aggregates and clusters are numbered by
+    ascending centroid.
+    """
+    from tablewright.operators.kmeans_batch import fit_many
+
+    pts = used_rows(df, features).select(*[clean_double(df, f).alias(f) for f in features])
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if method == "mllib":
+            starts = {k: _mllib_start(pts, features, k, seed, restarts, max_iter) for k in ks}
+        else:
+            starts = {k: c for k, (c, _) in fit_many(pts, features, ks, restarts, seed, max_iter).items()}
+        return {k: polish(pts, features, starts[k]) for k in ks}
     finally:
         pts.unpersist()
 
 
+def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 514, restarts: int = 10,
+           method: str = "kmeans++", max_iter: int = 300) -> KMeansResult:
+    """One converged clustering with k clusters (see ``kmeans_many``)."""
+    return kmeans_many(df, features, [k], seed, restarts, method, max_iter)[k]
+
+
 def kmeans_fixed_start(df: DataFrame, features: Sequence[str], key: str, k: int,
                        iterations: int) -> KMeansResult:
     """Lloyd's algorithm from the rows with the k smallest keys, for exactly ``iterations``
@@ -193,14 +217,10 @@ def kmeans_fixed_start(df: DataFrame, features: Sequence[str], key: str, k: int,
 
 
 def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 514,
-          restarts: int = 3) -> list[tuple[int, float]]:
-    """(k, inertia) of a converged clustering for each k; the features are persisted once."""
-    pts = used_rows(df, features).select(*[clean_double(df, f).alias(f) for f in features])
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return [(k, kmeans(pts, features, k, seed, restarts).inertia) for k in ks]
-    finally:
-        pts.unpersist()
+          restarts: int = 10) -> list[tuple[int, float]]:
+    """(k, inertia) of a converged clustering for each k, all ks fitted together."""
+    fits = kmeans_many(df, features, ks, seed, restarts)
+    return [(k, fits[k].inertia) for k in ks]
 
 
 def cluster_profile(labelled: DataFrame, features: Sequence[str], cluster: str = "cluster") -> DataFrame:

@@ -9,10 +9,12 @@
    contains the two order statistics around ``p * (n - 1)``. Groups of at most
    ``2 * accuracy`` values use the whole range, so small inputs never depend on
    the sketch's error bound.
-2. Values below the bracket are only counted; values inside are counted per
-   distinct value. Both run with map-side partial aggregation.
-3. A window over the few in-bracket values of each target turns counts into
-   ranks and picks the order statistics, which are then interpolated.
+2. One more pass joins each value with its column's brackets (a broadcast
+   table) and aggregates with map-side combining: values inside any bracket
+   are counted per distinct value, all others only add to per-target counts of
+   values below the bracket. Rows are never copied per target.
+3. A window over the few in-bracket values turns counts into ranks and picks
+   the order statistics around each target, which are then interpolated.
 
 Every step is a distributed aggregate; nothing the size of the data reaches the
 driver. ``approx_quantiles`` is the one-pass sketch alone.
@@ -43,64 +45,108 @@ def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
     return [f"q{int(round(p * 100)):02d}" for p in probs]
 
 
+def _brackets(probs: Sequence[float], accuracy: int) -> tuple[list[float], list[float]]:
+    margin = 3.0 / accuracy
+    return [max(0.0, p - margin) for p in probs], [min(1.0, p + margin) for p in probs]
+
+
+def _bounds_from_sketch(sketch: DataFrame, keys: list[str], k: int, accuracy: int) -> DataFrame:
+    """(keys..., __n, __lo_i, __hi_i) from (keys..., __n, __b) where __b holds k lows then k highs.
+    Groups of at most ``2 * accuracy`` values take the whole range."""
+    whole = F.col("__n") <= 2 * accuracy
+    inf = F.lit(float("inf"))
+    return sketch.select(*[col(x) for x in keys], "__n", *[
+        F.when(whole, -inf).otherwise(F.col("__b")[i]).alias(f"__lo{i}") for i in range(k)], *[
+        F.when(whole, inf).otherwise(F.col("__b")[k + i]).alias(f"__hi{i}") for i in range(k)])
+
+
+def sketch_bounds_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                       by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Pass 1 over a wide table: one aggregate with a count and a sketch per column."""
+    lows, highs = _brackets(probs, accuracy)
+    aggs = []
+    for i, c in enumerate(columns):
+        v = clean_double(df, c)
+        aggs += [F.count(v).alias(f"__n{i}"), F.percentile_approx(v, lows + highs, accuracy).alias(f"__b{i}")]
+    agg = df.groupBy(*[col(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("column"), F.col(f"__n{i}").alias("__n"), F.col(f"__b{i}").alias("__b"))
+            for i, c in enumerate(columns)]
+    sketch = agg.select(*[col(b) for b in by], F.inline(F.array(*rows))).where(F.col("__n") > 0)
+    return _bounds_from_sketch(sketch, [*by, "column"], len(probs), accuracy)
+
+
+def sketch_bounds_long(long: DataFrame, probs: Sequence[float], by: Sequence[str] = (),
+                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Pass 1 over a long table (by..., column, value)."""
+    lows, highs = _brackets(probs, accuracy)
+    keys = [*by, "column"]
+    sketch = long.groupBy(*[col(x) for x in keys]).agg(
+        F.count("*").alias("__n"), F.percentile_approx("value", lows + highs, accuracy).alias("__b"))
+    return _bounds_from_sketch(sketch, keys, len(probs), accuracy)
+
+
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], by: Sequence[str] = (),
                          names: Sequence[str] | None = None,
-                         accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                         accuracy: int = DEFAULT_ACCURACY, bounds: DataFrame | None = None) -> DataFrame:
     """Exact quantiles of a long table (by..., column, value) with present values only.
 
-    Returns (by..., column, n, <one column per probability>).
+    Returns (by..., column, n, <one column per probability>). ``bounds`` may carry
+    brackets computed beforehand (``sketch_bounds_wide``).
     """
     probs = [float(p) for p in probs]
     out_names = _names(probs, names)
     keys = [*by, "column"]
+    kcols = [col(x) for x in keys]
     k = len(probs)
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    small = 2 * accuracy
-
-    sketch = long.groupBy(*[col(x) for x in keys]).agg(
-        F.count("*").alias("__n"),
-        F.percentile_approx("value", lows + highs, accuracy).alias("__b"),
-    )
-    inf = F.lit(float("inf"))
-    target_structs = []
+    if bounds is None:
+        bounds = sketch_bounds_long(long, probs, by, accuracy)
+    # Without groups the bracket table has one row per column: broadcast it. With
+    # groups its size follows the data, so adaptive execution decides from its measured size.
+    bounds_side = F.broadcast(bounds) if not by else bounds
+
+    # Pass 2: values inside any bracket are counted per distinct value; all others
+    # only add to the per-target count of values below the bracket.
+    joined = long.join(bounds_side, on=keys, how="inner")
+    v = F.col("value")
+    inside = [(v >= F.col(f"__lo{i}")) & (v <= F.col(f"__hi{i}")) for i in range(k)]
+    any_inside = inside[0]
+    for c in inside[1:]:
+        any_inside = any_inside | c
+    counted = joined.groupBy(*kcols, F.when(any_inside, v).alias("__cv")).agg(
+        F.count("*").alias("__c"),
+        *[F.sum(F.when(v < F.col(f"__lo{i}"), 1).otherwise(0)).alias(f"__below{i}") for i in range(k)])
+
+    outside = counted.where(F.col("__cv").isNull()).select(*kcols, *[f"__below{i}" for i in range(k)])
+    cands = counted.where(F.col("__cv").isNotNull()).select(*kcols, "__cv", "__c")
+    w = Window.partitionBy(*kcols).orderBy("__cv").rowsBetween(Window.unboundedPreceding, -1)
+    cands = cands.withColumn("__before", F.coalesce(F.sum("__c").over(w), F.lit(0)))
+    cands = cands.join(bounds, on=keys, how="inner").join(outside, on=keys, how="left")
+
+    targets = []
     for i, p in enumerate(probs):
-        lo = F.when(F.col("__n") <= small, -inf).otherwise(F.col("__b")[i])
-        hi = F.when(F.col("__n") <= small, inf).otherwise(F.col("__b")[k + i])
         pos = F.lit(p) * (F.col("__n") - 1).cast("double")
-        target_structs.append(F.struct(
-            F.lit(i).alias("__t"), lo.alias("__lo"), hi.alias("__hi"),
+        start = F.coalesce(F.col(f"__below{i}"), F.lit(0)) + F.col("__before")
+        targets.append(F.struct(
+            F.lit(i).alias("__t"),
+            ((F.col("__cv") >= F.col(f"__lo{i}")) & (F.col("__cv") <= F.col(f"__hi{i}"))).alias("__in"),
+            start.alias("__start"), (start + F.col("__c")).alias("__end"),
             F.floor(pos).cast("bigint").alias("__jf"), F.ceil(pos).cast("bigint").alias("__jc"),
             (pos - F.floor(pos)).alias("__frac")))
-    targets = sketch.select(*[col(x) for x in keys], "__n", F.inline(F.array(*target_structs)))
-
-    joined = long.join(targets, on=keys, how="inner").where(F.col("value") <= F.col("__hi"))
-    below = F.col("value") < F.col("__lo")
-    counted = joined.groupBy(*[col(x) for x in keys], "__t", "__n", "__jf", "__jc", "__frac",
-                             below.alias("__below"),
-                             F.when(~below, F.col("value")).alias("__v")).agg(F.count("*").alias("__c"))
-
-    w = (Window.partitionBy(*[col(x) for x in keys], "__t")
-         .orderBy(F.col("__below").desc(), F.col("__v").asc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = counted.withColumn("__start", F.coalesce(F.sum("__c").over(w), F.lit(0)))
-    ranked = ranked.withColumn("__end", F.col("__start") + F.col("__c"))
+    per_target = cands.select(*kcols, "__n", "__cv", F.inline(F.array(*targets))).where("__in")
 
     def holds(j: str):
-        return (~F.col("__below")) & (F.col("__start") <= F.col(j)) & (F.col(j) < F.col("__end"))
+        return (F.col("__start") <= F.col(j)) & (F.col(j) < F.col("__end"))
 
-    picked = ranked.groupBy(*[col(x) for x in keys], "__t", "__n").agg(
-        F.max(F.when(holds("__jf"), F.col("__v"))).alias("__vf"),
-        F.max(F.when(holds("__jc"), F.col("__v"))).alias("__vc"),
+    picked = per_target.groupBy(*kcols, "__t", "__n").agg(
+        F.max(F.when(holds("__jf"), F.col("__cv"))).alias("__vf"),
+        F.max(F.when(holds("__jc"), F.col("__cv"))).alias("__vc"),
         F.max("__frac").alias("__frac"),
     )
     picked = picked.withColumn("__q", F.col("__vf") + F.col("__frac") * (F.col("__vc") - F.col("__vf")))
-    result = picked.groupBy(*[col(x) for x in keys]).agg(
+    return picked.groupBy(*kcols).agg(
         F.max("__n").alias("n"),
         *[F.max(F.when(F.col("__t") == i, F.col("__q"))).alias(name) for i, name in enumerate(out_names)],
     )
-    return result
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -12,6 +12,7 @@ from tablewright.operators.cluster import (
     cluster_profile,
     elbow,
     kmeans,
+    kmeans_many,
     kmeans_fixed_start as fixed_start_op,
     used_rows,
 )
@@ -32,7 +33,7 @@ def flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flowers")
 
 
-def fit_flowers(spark: SparkSession, data_dir: str, k: int = 3, restarts: int = 3) -> KMeansResult:
+def fit_flowers(spark: SparkSession, data_dir: str, k: int = 3, restarts: int = 10) -> KMeansResult:
     return kmeans(flowers(spark, data_dir), TWO_FEATURES, k, SEED, restarts)
 
 
@@ -58,10 +59,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_multi_k(spark: SparkSession, data_dir: str) -> DataFrame:
     df = used_rows(flowers(spark, data_dir), THREE_FEATURES)
-    parts = []
-    for k in (2, 3):
-        fit = kmeans(df, THREE_FEATURES, k, SEED)
-        parts.append(fit.label(df).select(KEY, F.lit(k).alias("k"), "cluster"))
+    fits = kmeans_many(df, THREE_FEATURES, [2, 3], SEED)
+    parts = [fits[k].label(df).select(KEY, F.lit(k).alias("k"), "cluster") for k in (2, 3)]
     return parts[0].unionByName(parts[1])
 
 

@@ -104,7 +104,7 @@ def export_shoppers_csv(spark: SparkSession, data_dir: str, path: str | None = N
     return read_csv(spark, target, SHOPPER_SCHEMA)
 
 
-def kmeans_scaling_effect(spark: SparkSession, data_dir: str, restarts: int = 3) -> DataFrame:
+def kmeans_scaling_effect(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
     """Cross-tabulation of five-segment clusterings on raw and on min-max scaled income and score."""
     used = used_rows(shoppers(spark, data_dir), SEGMENT_FEATURES).select(
         KEY, *[col(f).cast("double").alias(f) for f in SEGMENT_FEATURES])
