@@ -172,6 +172,20 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Ou
     return OutlierRemoval(kept, fences, obs)
 
 
+def outlier_report(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+    """One row: rows, rows_removed and rows_kept by the fence test of ``remove_outliers``."""
+    removal = remove_outliers(df, columns, k)
+    outside = F.lit(False)
+    for c in columns:
+        lo, hi = removal.fences[c]
+        if lo is None:
+            continue
+        v = clean_double(df, c)
+        outside = outside | F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(outside).alias("rows_removed"),
+                  F.count_if(~outside).alias("rows_kept"))
+
+
 def drop_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:
     """One row per combination of the non-key columns, keeping the smallest key.
 

@@ -52,6 +52,16 @@ def flower_cluster_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return centroids, cluster_profile(fit.label(df), TWO_FEATURES)
 
 
+def cluster_flower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cluster, sepal_length, petal_width) of the three-cluster fit of ``cluster_flowers``."""
+    return flower_cluster_tables(spark, data_dir)[0]
+
+
+def cluster_flower_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cluster, members, mean sepal_length, mean petal_width) of the three-cluster fit."""
+    return flower_cluster_tables(spark, data_dir)[1]
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = elbow(flowers(spark, data_dir), TWO_FEATURES, ELBOW_KS, SEED)
     return spark.createDataFrame(rows, "k int, inertia double")

@@ -56,6 +56,11 @@ def remove_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_iqr_outliers_result(spark, data_dir).kept
 
 
+def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: records, records removed and records kept by ``remove_iqr_outliers``."""
+    return cleaning.outlier_report(properties(spark, data_dir), cfg.OUTLIER_MEASURES, k=1.5)
+
+
 def filter_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with at least one bedroom or bathroom (null and NaN count as false)."""
     df = properties(spark, data_dir)
