@@ -8,11 +8,15 @@ a ``VersionedTable`` whose version number is the batch id: a batch replayed
 after a failure rewrites the same version from the same inputs, so nothing is
 lost or counted twice.
 
-- ``error_by_month``: per sale month, distinct sales and mean log error. Copies
-  are dropped by (id, date) under a watermark on the sale date, so the
-  de-duplication state is purged once dates fall far enough behind.
+- ``error_by_month``: per sale month, distinct sales and mean log error.
 - ``error_by_county``: per county code of the sold parcel (from a fixed
   property table), distinct sales, mean and mean absolute error.
+
+Copies of a sale may arrive at any distance from the first, so both keep every
+sale id seen in the (partitioned, checkpointed) state store; a watermark would
+bound that state only by dropping late rows, which would make the result depend
+on how the stream is batched. The aggregate state itself is one row per month
+or county.
 - ``latest_sales``: each parcel's sales on its latest date, merged batch by batch.
 - ``upsert_latest_one``: one latest sale per parcel, merged into a stored table.
 """
@@ -30,8 +34,6 @@ SALE_SCHEMA = "id bigint, parcelid bigint, logerror double, transactiondate date
 SALE_SCHEMA_COLUMNS = ["id", "parcelid", "logerror", "transactiondate"]
 MONTH_SCHEMA = "month date, sales bigint, mean_logerror double"
 COUNTY_SCHEMA = "fips int, sales bigint, mean_logerror double, mean_abs_error double"
-# Sales may arrive up to about four months after later-dated sales; keep a margin.
-DEFAULT_LATENESS = "150 days"
 
 
 def sale_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,12 +64,10 @@ def _versioned_sink(table: VersionedTable, keep: int = 3):
     return sink
 
 
-def error_by_month(stream: DataFrame, result_path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+def error_by_month(stream: DataFrame, result_path: str, checkpoint: str,
                    available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Running (month, sales, mean_logerror) over the sale stream; undated sales belong to no month."""
-    dated = stream.where(F.col("transactiondate").isNotNull()).withColumn(
-        "__ts", F.col("transactiondate").cast("timestamp"))
-    once = dated.withWatermark("__ts", lateness).dropDuplicates(["id", "__ts"])
+    once = stream.where(F.col("transactiondate").isNotNull()).dropDuplicates(["id"])
     agg = once.groupBy(F.trunc(F.col("transactiondate"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.avg(_clean_error(F.col("logerror"))).alias("mean_logerror"))
     table = VersionedTable(stream.sparkSession, result_path, MONTH_SCHEMA)
@@ -80,18 +80,10 @@ def parcel_counties(properties: DataFrame) -> DataFrame:
 
 
 def error_by_county(stream: DataFrame, properties: DataFrame, result_path: str, checkpoint: str,
-                    lateness: str = DEFAULT_LATENESS, available_now: bool = False,
-                    name: str | None = None) -> StreamingQuery:
+                    available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Running (fips, sales, mean_logerror, mean_abs_error) of the sale stream joined to a
-    fixed property table; sales of unknown parcels or unknown counties have a null fips.
-
-    Dated copies are dropped under a watermark; undated copies by id alone.
-    """
-    dated = (stream.where(F.col("transactiondate").isNotNull())
-             .withColumn("__ts", F.col("transactiondate").cast("timestamp"))
-             .withWatermark("__ts", lateness).dropDuplicates(["id", "__ts"]).drop("__ts"))
-    undated = stream.where(F.col("transactiondate").isNull()).dropDuplicates(["id"])
-    once = dated.unionByName(undated)
+    fixed property table; sales of unknown parcels or unknown counties have a null fips."""
+    once = stream.dropDuplicates(["id"])
     counties = parcel_counties(properties)
     joined = once.join(counties, "parcelid", "left")
     err = _clean_error(F.col("logerror"))
