@@ -3,23 +3,28 @@
 Writing keeps leading and trailing spaces (Spark's CSV writer trims them by
 default), writes null as an empty field and an empty string as a quoted empty
 field, and NaN as the text ``NaN``. Reading never infers types, so text codes
-such as ``0100`` keep their leading zeros.
+such as ``0100`` keep their leading zeros. Spark's reader turns both kinds of
+empty field into null, so quoted empty fields are read as a NUL marker and
+turned back into empty text (a text field holding exactly one NUL character
+would come back empty).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_EMPTY_MARK = "\u0000"
 
 _OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
 }
 
 
@@ -28,9 +33,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headed CSV files with a declared schema (a DDL string or StructType)."""
+def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
+    """Read headed CSV files with a declared schema (a DDL string or StructType).
+
+    ``multiline=True`` accepts quoted line breaks inside fields; it reads each file
+    whole, so large files are then not split across tasks.
+    """
     opts = dict(_OPTIONS)
-    opts["emptyValue"] = ""
+    opts["multiLine"] = "true" if multiline else "false"
+    opts["emptyValue"] = _EMPTY_MARK
     opts["mode"] = "FAILFAST"
-    return spark.read.options(**opts).schema(schema).csv(path)
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    fixes = {f.name: F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{f.name}`"))
+             for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(fixes) if fixes else df
