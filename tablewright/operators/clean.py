@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.arithmetic import py_round_half_even
 from tablewright.functions.missing import clean_double, col, count_present, fill_value, missing, present
 from tablewright.operators.columns import numeric_columns
-from tablewright.operators.profile import describe_from
+from tablewright.operators.profile import describe
 from tablewright.operators.quantiles import exact_quantiles
 
 
@@ -126,8 +126,7 @@ def upper_outlier_excess(df: DataFrame, columns: Sequence[str] | None = None, k:
 def outlier_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Describe the positive values of each column (count 0 and nulls when there are none)."""
     positive = df.select(*[F.when(clean_double(df, c) > 0, clean_double(df, c)).alias(c) for c in columns])
-    from tablewright.operators.profile import column_stats
-    return describe_from(positive, columns, column_stats(positive, columns))
+    return describe(positive, columns)
 
 
 @dataclass

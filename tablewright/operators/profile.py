@@ -1,22 +1,24 @@
 """Column profiles: info, summary statistics, missing values, value counts and bins.
 
-Every profile reads the table a fixed number of times whatever its width: one
-wide aggregate for counts and moments, the exact-quantile passes, and one
-combined pass that counts rows by (section, column, item) for missing-value
-distributions, text values and bins at once.
+Every profile reads the table a fixed number of times whatever its width:
+numeric columns go through the two passes of ``quantiles.summarize_long``
+(moments and quantile brackets, then in-bracket values and bins together), and
+one more pass counts rows by (section, column, item) for missing values per
+row and text values. The result is one lazy plan; nothing is collected on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.missing import clean, clean_double, col, count_present, missing, missing_count_row
 from tablewright.operators.columns import numeric_columns, string_columns
-from tablewright.operators.quantiles import exact_quantiles
+from tablewright.operators.quantiles import long_values, summarize_long
 
 DESCRIBE_PROBS = [0.25, 0.5, 0.75]
 
@@ -25,27 +27,6 @@ def _small_frame(df: DataFrame, rows: list, schema: str) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def column_stats(df: DataFrame, columns: Sequence[str]) -> dict:
-    """One aggregate over the table: row count and, per column, present count, mean,
-    sample std, min and max (as doubles, NaN excluded). Collected: one value per column."""
-    numeric = set(numeric_columns(df))
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        aggs.append(count_present(df, c).alias(f"n{i}"))
-        if c in numeric:
-            v = clean_double(df, c)
-            aggs += [F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                     F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
-    row = df.agg(*aggs).collect()[0]
-    out = {"rows": row["__rows"], "columns": {}}
-    for i, c in enumerate(columns):
-        entry = {"non_null": row[f"n{i}"]}
-        if c in numeric:
-            entry.update(mean=row[f"mean{i}"], std=row[f"std{i}"], min=row[f"min{i}"], max=row[f"max{i}"])
-        out["columns"][c] = entry
-    return out
-
-
 def column_info(df: DataFrame) -> DataFrame:
     """(position, column, type, non_null) for every column, in table order."""
     aggs = [count_present(df, c).alias(f"n{i}") for i, c in enumerate(df.columns)]
@@ -112,25 +93,21 @@ def global_stats(df: DataFrame, measures: dict[str, str]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def describe_from(df: DataFrame, columns: Sequence[str], stats: dict, probs=DESCRIBE_PROBS,
-                  names=("q25", "q50", "q75")) -> DataFrame:
-    """(column, count, mean, std, min, q25, q50, q75, max) given precomputed column stats."""
-    rows = []
-    for c in columns:
-        s = stats["columns"][c]
-        rows.append((c, int(s["non_null"]), s.get("mean"), s.get("std"), s.get("min"), s.get("max")))
-    base = _small_frame(df, [(i, *r) for i, r in enumerate(rows)],
-                        "__pos int, column string, count bigint, mean double, std double, min double, max double")
-    quart = exact_quantiles(df, columns, probs, names=list(names), keep_empty=False).drop("n")
-    out = base.join(quart, "column", "left").orderBy("__pos")
-    return out.select("column", "count", "mean", "std", "min", *names, "max")
+def _column_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _small_frame(df, [(i, c) for i, c in enumerate(columns)], "__pos int, column string")
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of every numeric column
-    (or of ``columns``); integer columns are described as doubles."""
+    """(column, count, mean, std, min, q25, q50, q75, max) of every numeric column (or of
+    ``columns``), over present values; integer columns are described as doubles. A column
+    with no present value has count 0 and nulls. Two passes over the table."""
     columns = list(columns or numeric_columns(df, exclude))
-    return describe_from(df, columns, column_stats(df, columns))
+    s = summarize_long(long_values(df, columns), probs=DESCRIBE_PROBS, names=["q25", "q50", "q75"],
+                       with_stats=True)
+    out = (_column_frame(df, columns).join(s.stats, "column", "left")
+           .join(s.quantiles.drop("n"), "column", "left").orderBy("__pos"))
+    return out.select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"), "mean", "std",
+                      "min", "q25", "q50", "q75", "max")
 
 
 def _edges(a: float, b: float, bins: int) -> list[float]:
@@ -171,34 +148,16 @@ def _bin_grid(df: DataFrame, edges_by_col: dict[str, list[float]]) -> DataFrame:
     return _small_frame(df, rows, "__pos int, column string, bin int, lo double, hi double")
 
 
-def binned_counts(df: DataFrame, columns: Sequence[str], bins: int = 10, closed: str = "right",
-                  stats: dict | None = None) -> DataFrame:
+def binned_counts(df: DataFrame, columns: Sequence[str], bins: int = 10, closed: str = "right") -> DataFrame:
     """(column, bin, lo, hi, count) over equal-width bins per column, empty bins included.
 
     ``closed='right'`` bins are (e_{i-1}, e_i] with the minimum in bin 1 and a
     0.1% widening for constant columns; ``closed='left'`` bins are [e_{i-1}, e_i)
     with the last bin closed and a 0.5 widening. An all-missing column gives no rows.
     """
-    stats = stats or column_stats(df, columns)
-    edges_by_col = {}
-    for c in columns:
-        s = stats["columns"][c]
-        if s.get("min") is None:
-            continue
-        edges_by_col[c] = (right_closed_edges(s["min"], s["max"], bins) if closed == "right"
-                           else left_closed_edges(s["min"], s["max"], bins))
-    if not edges_by_col:
-        return _small_frame(df, [], "column string, bin int, lo double, hi double, count bigint")
-    binner = right_closed_bin if closed == "right" else left_closed_bin
-    structs = [F.struct(F.lit(c).alias("column"), binner(clean_double(df, c), e).alias("bin"),
-                        clean_double(df, c).isNotNull().alias("__ok"))
-               for c, e in edges_by_col.items()]
-    counts = (df.select(F.inline(F.array(*structs))).where("__ok")
-              .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
-    grid = _bin_grid(df, edges_by_col)
-    out = grid.join(counts, ["column", "bin"], "left").orderBy("__pos", "bin")
-    return out.select("column", F.col("bin").cast("int").alias("bin"), "lo", "hi",
-                      F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    s = summarize_long(long_values(df, columns), bins=bins, closed=closed)
+    out = _column_frame(df, columns).join(s.bins, "column", "inner").orderBy("__pos", "bin")
+    return out.select("column", "bin", "lo", "hi", "count")
 
 
 def profile(df: DataFrame, key: str | None = None, bins: int = 10) -> DataFrame:
@@ -209,61 +168,66 @@ def profile(df: DataFrame, key: str | None = None, bins: int = 10) -> DataFrame:
     (num_rows_missing, percent_rows_missing), 'nulls_by_row' (item: number of
     missing columns; value: rows), 'value_counts' (per text column and value) and
     'bins' (per numeric column but the key: right-closed bin '1'..'10' counts).
+
+    The plan reads the table three times whatever its width: moments and quantile
+    brackets of all numeric columns, then their in-bracket values and bins
+    together, and one pass counting missing values per row, text values and
+    filled counts of other columns. Nothing is collected on the way; the small
+    aggregated passes are computed once into the cache because several sections
+    read them.
     """
     columns = df.columns
-    numeric = numeric_columns(df, exclude=[key] if key else [])
+    numeric_all = numeric_columns(df)
+    numeric = [c for c in numeric_all if c != key]
     texts = string_columns(df)
-    stats = column_stats(df, columns)
-    rows_total = stats["rows"]
-    spark = df.sparkSession
-
-    small_rows = []
-    for c in columns:
-        nn = stats["columns"][c]["non_null"]
-        small_rows.append(("info", c, "non_null", float(nn)))
-        miss = rows_total - nn
-        small_rows.append(("nulls_by_column", c, "num_rows_missing", float(miss)))
-        small_rows.append(("nulls_by_column", c, "percent_rows_missing",
-                           100.0 * miss / rows_total if rows_total else None))
+    others = [c for c in columns if c not in numeric_all and c not in texts]
     schema = "section string, column string, item string, value double"
-    fixed = spark.createDataFrame(small_rows, schema)
-
-    desc = describe_from(df, numeric, stats) if numeric else None
-    parts = [fixed]
-    if desc is not None:
-        items = [("count", "count"), ("mean", "mean"), ("std", "std"), ("min", "min"),
-                 ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "max")]
-        parts.append(desc.select(F.lit("describe").alias("section"), "column", F.inline(F.array(
-            *[F.struct(F.lit(i).alias("item"), F.col(c).cast("double").alias("value")) for i, c in items]))))
 
-    edges_by_col = {}
-    for c in numeric:
-        s = stats["columns"][c]
-        if s.get("min") is not None:
-            edges_by_col[c] = right_closed_edges(s["min"], s["max"], bins)
+    summary = summarize_long(long_values(df, numeric_all), probs=DESCRIBE_PROBS, names=["q25", "q50", "q75"],
+                             bins=bins, closed="right", with_stats=True)
 
-    # One pass for nulls by row, text values and bins.
     structs = [F.struct(F.lit("nulls_by_row").alias("section"), F.lit(None).cast("string").alias("column"),
                         missing_count_row(df, columns).cast("string").alias("item"))]
     for c in texts:
         structs.append(F.struct(F.lit("value_counts").alias("section"), F.lit(c).alias("column"),
                                 clean(df, c).alias("item")))
-    for c, e in edges_by_col.items():
-        v = clean_double(df, c)
-        structs.append(F.struct(F.lit("bins").alias("section"), F.lit(c).alias("column"),
-                                F.when(v.isNotNull(), right_closed_bin(v, e).cast("string")).alias("item")))
+    for c in others:
+        structs.append(F.struct(F.lit("__present").alias("section"), F.lit(c).alias("column"),
+                                F.when(col(c).isNotNull(), F.lit("")).alias("item")))
     counted = (df.select(F.inline(F.array(*structs))).where(F.col("item").isNotNull())
-               .groupBy("section", "column", "item").agg(F.count(F.lit(1)).cast("double").alias("value")))
-    parts.append(counted.where(F.col("section") != "bins"))
-    if edges_by_col:
-        grid = spark.createDataFrame([("bins", c, str(b)) for c in edges_by_col for b in range(1, bins + 1)],
-                                     "section string, column string, item string")
-        bins_part = grid.join(counted.where(F.col("section") == "bins"), ["section", "column", "item"], "left")
-        parts.append(bins_part.select("section", "column", "item", F.coalesce("value", F.lit(0.0)).alias("value")))
+               .groupBy("section", "column", "item").agg(F.count(F.lit(1)).cast("double").alias("value"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    counted.count()
+
+    rows_total = counted.where(F.col("section") == "nulls_by_row").agg(F.sum("value")).scalar()
+    filled = (summary.stats.select("column", F.col("n").cast("double").alias("nn"))
+              .unionByName(counted.where(F.col("section").isin("value_counts", "__present"))
+                           .groupBy("column").agg(F.sum("value").alias("nn"))))
+    per_col = _column_frame(df, columns).join(filled, "column", "left").withColumn(
+        "nn", F.coalesce("nn", F.lit(0.0)))
+    info = per_col.select(F.lit("info").alias("section"), "column", F.lit("non_null").alias("item"),
+                          F.col("nn").alias("value"))
+    miss = F.lit(1.0) * rows_total - F.col("nn")
+    nulls = per_col.select(F.lit("nulls_by_column").alias("section"), "column", F.inline(F.array(
+        F.struct(F.lit("num_rows_missing").alias("item"), miss.alias("value")),
+        F.struct(F.lit("percent_rows_missing").alias("item"),
+                 F.when(rows_total > 0, F.lit(100.0) * miss / rows_total).alias("value")))))
+
+    parts = [info, nulls, counted.where(F.col("section").isin("nulls_by_row", "value_counts"))]
+    if numeric:
+        desc = (summary.stats.join(summary.quantiles.drop("n"), "column", "left")
+                .where(F.col("column").isin(numeric)))
+        items = [("count", "n"), ("mean", "mean"), ("std", "std"), ("min", "min"),
+                 ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "max")]
+        parts.append(desc.select(F.lit("describe").alias("section"), "column", F.inline(F.array(
+            *[F.struct(F.lit(i).alias("item"), F.col(c).cast("double").alias("value")) for i, c in items]))))
+        parts.append(summary.bins.where(F.col("column").isin(numeric)).select(
+            F.lit("bins").alias("section"), "column", F.col("bin").cast("string").alias("item"),
+            F.col("count").cast("double").alias("value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(*[F.col(f.split()[0]) for f in schema.split(", ")])
 
 
 def _schema_is_numeric(dtype: T.DataType) -> bool:

@@ -23,7 +23,9 @@ driver. ``approx_quantiles`` is the one-pass sketch alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,103 +52,14 @@ def _brackets(probs: Sequence[float], accuracy: int) -> tuple[list[float], list[
     return [max(0.0, p - margin) for p in probs], [min(1.0, p + margin) for p in probs]
 
 
-def _bounds_from_sketch(sketch: DataFrame, keys: list[str], k: int, accuracy: int) -> DataFrame:
-    """(keys..., __n, __lo_i, __hi_i) from (keys..., __n, __b) where __b holds k lows then k highs.
-    Groups of at most ``2 * accuracy`` values take the whole range."""
-    whole = F.col("__n") <= 2 * accuracy
-    inf = F.lit(float("inf"))
-    return sketch.select(*[col(x) for x in keys], "__n", *[
-        F.when(whole, -inf).otherwise(F.col("__b")[i]).alias(f"__lo{i}") for i in range(k)], *[
-        F.when(whole, inf).otherwise(F.col("__b")[k + i]).alias(f"__hi{i}") for i in range(k)])
-
-
-def sketch_bounds_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                       by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Pass 1 over a wide table: one aggregate with a count and a sketch per column."""
-    lows, highs = _brackets(probs, accuracy)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = clean_double(df, c)
-        aggs += [F.count(v).alias(f"__n{i}"), F.percentile_approx(v, lows + highs, accuracy).alias(f"__b{i}")]
-    agg = df.groupBy(*[col(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column"), F.col(f"__n{i}").alias("__n"), F.col(f"__b{i}").alias("__b"))
-            for i, c in enumerate(columns)]
-    sketch = agg.select(*[col(b) for b in by], F.inline(F.array(*rows))).where(F.col("__n") > 0)
-    return _bounds_from_sketch(sketch, [*by, "column"], len(probs), accuracy)
-
-
-def sketch_bounds_long(long: DataFrame, probs: Sequence[float], by: Sequence[str] = (),
-                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Pass 1 over a long table (by..., column, value)."""
-    lows, highs = _brackets(probs, accuracy)
-    keys = [*by, "column"]
-    sketch = long.groupBy(*[col(x) for x in keys]).agg(
-        F.count("*").alias("__n"), F.percentile_approx("value", lows + highs, accuracy).alias("__b"))
-    return _bounds_from_sketch(sketch, keys, len(probs), accuracy)
-
-
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], by: Sequence[str] = (),
                          names: Sequence[str] | None = None,
-                         accuracy: int = DEFAULT_ACCURACY, bounds: DataFrame | None = None) -> DataFrame:
+                         accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact quantiles of a long table (by..., column, value) with present values only.
 
-    Returns (by..., column, n, <one column per probability>). ``bounds`` may carry
-    brackets computed beforehand (``sketch_bounds_wide``).
+    Returns (by..., column, n, <one column per probability>).
     """
-    probs = [float(p) for p in probs]
-    out_names = _names(probs, names)
-    keys = [*by, "column"]
-    kcols = [col(x) for x in keys]
-    k = len(probs)
-    if bounds is None:
-        bounds = sketch_bounds_long(long, probs, by, accuracy)
-    # Without groups the bracket table has one row per column: broadcast it. With
-    # groups its size follows the data, so adaptive execution decides from its measured size.
-    bounds_side = F.broadcast(bounds) if not by else bounds
-
-    # Pass 2: values inside any bracket are counted per distinct value; all others
-    # only add to the per-target count of values below the bracket.
-    joined = long.join(bounds_side, on=keys, how="inner")
-    v = F.col("value")
-    inside = [(v >= F.col(f"__lo{i}")) & (v <= F.col(f"__hi{i}")) for i in range(k)]
-    any_inside = inside[0]
-    for c in inside[1:]:
-        any_inside = any_inside | c
-    counted = joined.groupBy(*kcols, F.when(any_inside, v).alias("__cv")).agg(
-        F.count("*").alias("__c"),
-        *[F.sum(F.when(v < F.col(f"__lo{i}"), 1).otherwise(0)).alias(f"__below{i}") for i in range(k)])
-
-    outside = counted.where(F.col("__cv").isNull()).select(*kcols, *[f"__below{i}" for i in range(k)])
-    cands = counted.where(F.col("__cv").isNotNull()).select(*kcols, "__cv", "__c")
-    w = Window.partitionBy(*kcols).orderBy("__cv").rowsBetween(Window.unboundedPreceding, -1)
-    cands = cands.withColumn("__before", F.coalesce(F.sum("__c").over(w), F.lit(0)))
-    cands = cands.join(bounds, on=keys, how="inner").join(outside, on=keys, how="left")
-
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("__n") - 1).cast("double")
-        start = F.coalesce(F.col(f"__below{i}"), F.lit(0)) + F.col("__before")
-        targets.append(F.struct(
-            F.lit(i).alias("__t"),
-            ((F.col("__cv") >= F.col(f"__lo{i}")) & (F.col("__cv") <= F.col(f"__hi{i}"))).alias("__in"),
-            start.alias("__start"), (start + F.col("__c")).alias("__end"),
-            F.floor(pos).cast("bigint").alias("__jf"), F.ceil(pos).cast("bigint").alias("__jc"),
-            (pos - F.floor(pos)).alias("__frac")))
-    per_target = cands.select(*kcols, "__n", "__cv", F.inline(F.array(*targets))).where("__in")
-
-    def holds(j: str):
-        return (F.col("__start") <= F.col(j)) & (F.col(j) < F.col("__end"))
-
-    picked = per_target.groupBy(*kcols, "__t", "__n").agg(
-        F.max(F.when(holds("__jf"), F.col("__cv"))).alias("__vf"),
-        F.max(F.when(holds("__jc"), F.col("__cv"))).alias("__vc"),
-        F.max("__frac").alias("__frac"),
-    )
-    picked = picked.withColumn("__q", F.col("__vf") + F.col("__frac") * (F.col("__vc") - F.col("__vf")))
-    return picked.groupBy(*kcols).agg(
-        F.max("__n").alias("n"),
-        *[F.max(F.when(F.col("__t") == i, F.col("__q"))).alias(name) for i, name in enumerate(out_names)],
-    )
+    return summarize_long(long, by, probs, names, accuracy=accuracy).quantiles
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -183,3 +96,151 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                      *[F.col(f"`{c}__q`")[i].alias(name) for i, name in enumerate(out_names)])
             for c in columns]
     return one.select(F.inline(F.array(*rows)))
+
+
+@dataclass
+class Summary:
+    """Lazy results of ``summarize_long``: per (group, column) moments, quantiles and bin counts."""
+    stats: DataFrame
+    quantiles: DataFrame | None
+    bins: DataFrame | None
+
+
+def _bin_edges_cols(bins: int, closed: str):
+    lo0, hi0 = F.col("__min"), F.col("__max")
+    if closed == "right":
+        d = F.when(lo0 == hi0, F.when(lo0 == 0, F.lit(0.001)).otherwise(F.lit(0.001) * F.abs(lo0))).otherwise(F.lit(0.0))
+    else:
+        d = F.when(lo0 == hi0, F.lit(0.5)).otherwise(F.lit(0.0))
+    return (lo0 - d).alias("__a"), (hi0 + d).alias("__bb")
+
+
+def _edge(i):
+    return F.col("__a") + F.lit(i) * ((F.col("__bb") - F.col("__a")) / F.col("__nb"))
+
+
+def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[float] = (),
+                   names: Sequence[str] | None = None, bins: int | None = None, closed: str = "right",
+                   accuracy: int = DEFAULT_ACCURACY, with_stats: bool = False) -> Summary:
+    """Moments, exact quantiles and equal-width bin counts of a long table in two passes.
+
+    Pass 1 aggregates count, mean, sample std, min, max and (with ``probs``) the
+    quantile brackets per (group, column). Pass 2 joins the values with that
+    small table and, in one aggregation, counts each value's bin and the
+    in-bracket values; a window over that small result turns counts into ranks.
+    Bins are right-closed (minimum in bin 1, constant columns widened by 0.1%)
+    or left-closed (last bin closed, constants widened by 0.5), with edges
+    ``a + i * ((b - a) / bins)``; empty bins are included.
+
+    A pass result read by several outputs (``with_stats`` with quantiles or bins,
+    or quantiles with bins) is computed once into the cache; it is small, one row
+    per column and per bin or in-bracket value.
+    """
+    probs = [float(p) for p in probs]
+    k = len(probs)
+    keys = [*by, "column"]
+    kcols = [col(x) for x in keys]
+    aggs = [F.count("*").alias("__n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+            F.min("value").alias("__min"), F.max("value").alias("__max")]
+    if k:
+        lows, highs = _brackets(probs, accuracy)
+        aggs.append(F.percentile_approx("value", lows + highs, accuracy).alias("__b"))
+    first = long.groupBy(*kcols).agg(*aggs)
+    if with_stats and (k or bins):
+        first = first.persist(StorageLevel.MEMORY_AND_DISK)
+        first.count()
+    stats = first.select(*kcols, F.col("__n").alias("n"), "mean", "std", F.col("__min").alias("min"),
+                         F.col("__max").alias("max"))
+    if not k and not bins:
+        return Summary(stats, None, None)
+
+    carried = ["__n"]
+    cols = [*kcols, "__n", "__min", "__max"]
+    if k:
+        whole = F.col("__n") <= 2 * accuracy
+        inf = F.lit(float("inf"))
+        cols += [F.when(whole, -inf).otherwise(F.col("__b")[i]).alias(f"__lo{i}") for i in range(k)]
+        cols += [F.when(whole, inf).otherwise(F.col("__b")[k + i]).alias(f"__hi{i}") for i in range(k)]
+        carried += [f"__lo{i}" for i in range(k)] + [f"__hi{i}" for i in range(k)]
+    if bins:
+        cols += [*_bin_edges_cols(bins, closed), F.lit(bins).cast("double").alias("__nb")]
+        carried += ["__a", "__bb", "__nb"]
+    bounds = first.select(*cols)
+    bounds_side = F.broadcast(bounds) if not by else bounds
+
+    joined = long.join(bounds_side, on=keys, how="inner")
+    v = F.col("value")
+    # The bracket and edge columns depend only on the group key; carrying them through
+    # the grouping spares a second join with the bounds later.
+    group_cols = list(kcols) + carried
+    sums = [F.count("*").alias("__c")]
+    if k:
+        inside = [(v >= F.col(f"__lo{i}")) & (v <= F.col(f"__hi{i}")) for i in range(k)]
+        any_inside = inside[0]
+        for c in inside[1:]:
+            any_inside = any_inside | c
+        group_cols.append(F.when(any_inside, v).alias("__cv"))
+        sums += [F.sum(F.when(v < F.col(f"__lo{i}"), 1).otherwise(0)).alias(f"__below{i}") for i in range(k)]
+    if bins:
+        if closed == "right":
+            hits = [F.when(v > _edge(i), 1).otherwise(0) for i in range(1, bins)]
+        else:
+            hits = [F.when(v >= _edge(i), 1).otherwise(0) for i in range(1, bins)]
+        group_cols.append((F.lit(1) + sum(hits, F.lit(0))).cast("int").alias("__bin"))
+    counted = joined.groupBy(*group_cols).agg(*sums)
+    if k and bins:
+        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        counted.count()
+
+    bins_df = None
+    if bins:
+        per_bin = counted.groupBy(*kcols, "__a", "__bb", "__nb", "__bin").agg(F.sum("__c").alias("__cnt"))
+        seq = F.sequence(F.lit(1), F.lit(bins))
+        # One row per bin 1..bins: each observed bin's count, zero for the others.
+        grid = per_bin.groupBy(*kcols, "__a", "__bb", "__nb").agg(
+            F.map_from_entries(F.collect_list(F.struct("__bin", "__cnt"))).alias("__m"))
+        bins_df = grid.select(*kcols, "__a", "__bb", "__nb", "__m", F.explode(seq).alias("bin")).select(
+            *kcols, F.col("bin").cast("int").alias("bin"),
+            (F.col("__a") + (F.col("bin") - 1).cast("double") * ((F.col("__bb") - F.col("__a")) / F.col("__nb"))).alias("lo"),
+            (F.col("__a") + F.col("bin").cast("double") * ((F.col("__bb") - F.col("__a")) / F.col("__nb"))).alias("hi"),
+            F.coalesce(F.element_at("__m", F.col("bin")), F.lit(0)).cast("bigint").alias("count"))
+
+    quant_df = None
+    if k:
+        out_names = _names(probs, names)
+        rank_keys = ["__n", *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)]]
+        rows = counted.groupBy(*kcols, *rank_keys, "__cv").agg(F.sum("__c").alias("__c"),
+                                           *[F.sum(f"__below{i}").alias(f"__below{i}") for i in range(k)])
+        whole_key = Window.partitionBy(*kcols)
+        before = (Window.partitionBy(*kcols).orderBy(F.col("__cv").asc_nulls_first())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.select(
+            *kcols, "__n", "__cv", "__c", *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)],
+            *[F.coalesce(F.sum(F.when(F.col("__cv").isNull(), F.col(f"__below{i}"))).over(whole_key), F.lit(0))
+              .alias(f"__out{i}") for i in range(k)],
+            F.coalesce(F.sum(F.when(F.col("__cv").isNotNull(), F.col("__c"))).over(before), F.lit(0)).alias("__before"))
+        cands = rows.where(F.col("__cv").isNotNull())
+        targets = []
+        for i, p in enumerate(probs):
+            pos = F.lit(p) * (F.col("__n") - 1).cast("double")
+            start = F.col(f"__out{i}") + F.col("__before")
+            targets.append(F.struct(
+                F.lit(i).alias("__t"),
+                ((F.col("__cv") >= F.col(f"__lo{i}")) & (F.col("__cv") <= F.col(f"__hi{i}"))).alias("__in"),
+                start.alias("__start"), (start + F.col("__c")).alias("__end"),
+                F.floor(pos).cast("bigint").alias("__jf"), F.ceil(pos).cast("bigint").alias("__jc"),
+                (pos - F.floor(pos)).alias("__frac")))
+        per_target = cands.select(*kcols, "__n", "__cv", F.inline(F.array(*targets))).where("__in")
+
+        def holds(j: str):
+            return (F.col("__start") <= F.col(j)) & (F.col(j) < F.col("__end"))
+
+        picked = per_target.groupBy(*kcols, "__t", "__n").agg(
+            F.max(F.when(holds("__jf"), F.col("__cv"))).alias("__vf"),
+            F.max(F.when(holds("__jc"), F.col("__cv"))).alias("__vc"),
+            F.max("__frac").alias("__frac"))
+        picked = picked.withColumn("__q", F.col("__vf") + F.col("__frac") * (F.col("__vc") - F.col("__vf")))
+        quant_df = picked.groupBy(*kcols).agg(
+            F.max("__n").alias("n"),
+            *[F.max(F.when(F.col("__t") == i, F.col("__q"))).alias(name) for i, name in enumerate(out_names)])
+    return Summary(stats, quant_df, bins_df)
