@@ -41,29 +41,22 @@ def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.3) ->
     return n - test - validate, validate, test
 
 
-def _bucket_bits(n: int, rows_per_bucket: int) -> int:
-    if n <= rows_per_bucket:
-        return 0
-    return min(20, math.ceil(math.log2(n / rows_per_bucket)))
-
-
 def three_way_split(df: DataFrame, key: str, seed: int, test_share: float = 0.2,
-                    validate_share: float = 0.3, name: str = "split",
-                    rows_per_bucket: int = 1_000_000) -> DataFrame:
+                    validate_share: float = 0.3, name: str = "split", bucket_bits: int = 20) -> DataFrame:
     """Add ``name`` = 'train' / 'validate' / 'test' with exact sizes (see ``split_sizes``).
 
     Rows are ordered by (seeded hash, key) and the first ``test`` go to test, the
-    next ``validate`` to validate. Instead of one global sort, rows are bucketed
-    by the hash's leading bits and counted per bucket; whole buckets take their
-    label from the running counts, and only the at most two buckets that straddle
-    a boundary are ranked, each in its own task. The key should be unique.
+    next ``validate`` to validate. Instead of one global sort, one pass counts
+    rows per bucket of the hash's leading ``bucket_bits`` bits (at most 2^bits
+    small rows reach the driver); whole buckets take their label from the running
+    counts, and only the at most two buckets that straddle a boundary are ranked,
+    each in its own task. The key should be unique.
     """
-    n = df.count()
-    _, n_val, n_test = split_sizes(n, test_share, validate_share)
-    bits = _bucket_bits(n, rows_per_bucket)
     h = seeded_hash(col(key), seed)
-    hashed = df.withColumn("__h", h).withColumn("__b", hash_bucket(F.col("__h"), bits))
+    hashed = df.withColumn("__h", h).withColumn("__b", hash_bucket(F.col("__h"), bucket_bits))
     counts = sorted((r["__b"], r["count"]) for r in hashed.groupBy("__b").count().collect())
+    n = sum(c for _, c in counts)
+    _, n_val, n_test = split_sizes(n, test_share, validate_share)
 
     cut1, cut2 = n_test, n_test + n_val
     start = 0

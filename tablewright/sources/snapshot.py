@@ -1,34 +1,28 @@
 """Snapshot tables: build once, then serve the stored copy.
 
-A snapshot lives in its own folder. Spark's Parquet committer writes the
-``_SUCCESS`` marker only after every task has committed, so a folder without the
-marker is an interrupted build and is never served: the next call rebuilds it.
-``refresh=True`` rebuilds and replaces a complete snapshot.
+A snapshot is a ``VersionedTable``: the first call builds version 1, later
+calls read the newest complete version without recomputing, and
+``refresh=True`` writes the next version, which then replaces the old one for
+readers. Spark's Parquet committer writes the ``_SUCCESS`` marker only after
+every task has committed, so an interrupted build is never served and the next
+call builds again.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def snapshot_complete(spark: SparkSession, path: str) -> bool:
-    return _fs_exists(spark, os.path.join(path, "_SUCCESS"))
+from tablewright.sources.versioned import VersionedTable
 
 
 def cached_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                  refresh: bool = False) -> DataFrame:
     """The stored snapshot at ``path``; built by ``build()`` and written first when missing,
     incomplete or when ``refresh`` is set. Always returns the re-read stored copy."""
-    if refresh or not snapshot_complete(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, path)
+    current = table.latest()
+    if refresh or current is None:
+        table.commit(build(), (current or 0) + 1)
+    return table.read()

@@ -21,7 +21,7 @@ def test_split_is_exact_disjoint_and_independent_of_partitioning(spark, n, seed)
     df = spark.range(n).withColumnRenamed("id", "key")
     a = {r.key: r.split for r in sampling.three_way_split(df.repartition(3), "key", seed).collect()}
     b = {r.key: r.split for r in sampling.three_way_split(df.repartition(7).orderBy("key"), "key", seed,
-                                                          rows_per_bucket=max(1, n // 5)).collect()}
+                                                          bucket_bits=3).collect()}
     assert a == b and len(a) == n
     train, val, test = sampling.split_sizes(n)
     got = [sum(1 for v in a.values() if v == s) for s in ("train", "validate", "test")]

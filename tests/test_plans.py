@@ -39,7 +39,7 @@ def test_projection_reaches_the_scan(spark):
 def test_split_has_no_global_window(spark):
     from tablewright.operators.sampling import three_way_split
     df = shoppers.shoppers(spark, data_dir("sf0.01"))
-    plan = plan_of(three_way_split(df, "customer_id", 514, rows_per_bucket=100))
+    plan = plan_of(three_way_split(df, "customer_id", 514, bucket_bits=6))
     assert "SinglePartition" not in plan
 
 

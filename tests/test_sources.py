@@ -63,7 +63,8 @@ def test_snapshot_built_once_then_served(spark):
     assert len(calls) == 1
     cached_table(spark, path, build, refresh=True)
     assert len(calls) == 2
-    os.remove(os.path.join(path, "_SUCCESS"))
+    for folder in os.listdir(path):
+        os.remove(os.path.join(path, folder, "_SUCCESS"))
     assert cached_table(spark, path, build).count() == 5
     assert len(calls) == 3
 
@@ -73,9 +74,13 @@ def test_versioned_table_ignores_incomplete_versions(spark):
     assert table.read().count() == 0
     table.commit(spark.range(3), 0)
     table.commit(spark.range(4), 1)
-    os.remove(os.path.join(table.version_path(1), "_SUCCESS"))
+    newest = sorted(f for f in os.listdir(table.path) if f.startswith("v=1."))[0]
+    os.remove(os.path.join(table.path, newest, "_SUCCESS"))
     assert table.latest() == 0 and table.read().count() == 3
     table.commit(spark.range(4), 1)
     table.commit(spark.range(6), 2)
     table.prune(keep=2)
     assert table.versions() == [1, 2] and table.read().count() == 6
+    other = VersionedTable(spark, table.path, "id bigint")
+    other.prune(keep=1)
+    assert table.versions() == [1, 2]

@@ -125,7 +125,7 @@ def test_split_sizes(spark, n, expected):
 
 def test_split_with_many_buckets_matches_global_rank(spark):
     df = spark.range(5000).withColumnRenamed("id", "key")
-    small = {r.key: r.split for r in sampling.three_way_split(df, "key", 7, rows_per_bucket=100).collect()}
+    small = {r.key: r.split for r in sampling.three_way_split(df, "key", 7, bucket_bits=6).collect()}
     whole = {r.key: r.split for r in sampling.three_way_split(df, "key", 7).collect()}
     assert small == whole
 
