@@ -15,7 +15,8 @@ HASH_BITS = 60
 
 
 def seeded_hash(key: Column, seed: int) -> Column:
-    s = F.concat(F.lit(f"{seed}:"), key.cast("string"))
+    """The 60-bit hash of '<seed>:<key>'; a null key hashes like an empty one."""
+    s = F.concat(F.lit(f"{seed}:"), F.coalesce(key.cast("string"), F.lit("")))
     return F.conv(F.substring(F.md5(s), 1, 15), 16, 10).cast("bigint")
 
 

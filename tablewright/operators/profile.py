@@ -215,8 +215,9 @@ def profile(df: DataFrame, key: str | None = None, bins: int = 10) -> DataFrame:
 
     parts = [info, nulls, counted.where(F.col("section").isin("nulls_by_row", "value_counts"))]
     if numeric:
-        desc = (summary.stats.join(summary.quantiles.drop("n"), "column", "left")
-                .where(F.col("column").isin(numeric)))
+        desc = (_column_frame(df, numeric).join(summary.stats, "column", "left")
+                .join(summary.quantiles.drop("n"), "column", "left")
+                .withColumn("n", F.coalesce("n", F.lit(0))))
         items = [("count", "n"), ("mean", "mean"), ("std", "std"), ("min", "min"),
                  ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "max")]
         parts.append(desc.select(F.lit("describe").alias("section"), "column", F.inline(F.array(

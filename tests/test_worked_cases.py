@@ -181,3 +181,18 @@ def test_outlier_summary_keeps_empty_columns(spark):
     rows = {r.column: r for r in clean.outlier_summary(df, ["a", "b"]).collect()}
     assert rows["a"]["count"] == 0 and rows["a"].mean is None
     assert rows["b"]["count"] == 2 and rows["b"].q50 == 2.0
+
+
+def test_profile_keeps_all_missing_numeric_columns(spark):
+    df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "id bigint, x double, t string")
+    rows = {(r.section, r.column, r.item): r.value for r in profile.profile(df, key="id").collect()}
+    assert rows[("describe", "x", "count")] == 0.0 and rows[("describe", "x", "mean")] is None
+    assert ("bins", "x", "1") not in rows
+    assert rows[("info", "x", "non_null")] == 0.0 and rows[("nulls_by_column", "x", "percent_rows_missing")] == 100.0
+    assert rows[("value_counts", "t", "a")] == 1.0 and rows[("nulls_by_row", None, "1")] == 1.0
+    assert rows[("nulls_by_row", None, "2")] == 1.0
+
+
+def test_split_tolerates_null_keys(spark):
+    df = spark.createDataFrame([(None,), (1,), (2,)], "k bigint")
+    assert sampling.three_way_split(df, "k", 1).count() == 3
