@@ -198,15 +198,23 @@ def drop_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:
     return grouped.select(*[col(c) for c in df.columns])
 
 
-def duplicate_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: str, row_id: str, keep: str = "all") -> DataFrame:
     """Rows whose ``key`` occurs more than once, with copies and the smallest ``row_id``.
 
-    Counting is a map-side-combined aggregate, then joined back on the key, so a
-    key held by a large share of rows does not land in one task's buffer.
+    ``keep='all'`` lists every such row; ``keep='last'`` leaves out the row with the
+    largest ``row_id`` of each key (all but the last). Counting is a map-side-combined
+    aggregate joined back on the key, so a key held by a large share of rows does
+    not land in one task's buffer.
     """
-    counts = (df.groupBy(col(key)).agg(F.count(F.lit(1)).alias("copies"), F.min(col(row_id)).alias("first_id"))
+    counts = (df.groupBy(col(key)).agg(F.count(F.lit(1)).alias("copies"), F.min(col(row_id)).alias("first_id"),
+                                       F.max(col(row_id)).alias("__last_id"))
               .where(F.col("copies") > 1))
-    return df.select(col(row_id), col(key)).join(counts, key, "inner").select(row_id, key, "copies", "first_id")
+    out = df.select(col(row_id), col(key)).join(counts, key, "inner")
+    if keep == "last":
+        out = out.where(col(row_id) != F.col("__last_id"))
+    elif keep != "all":
+        raise ValueError(f"unknown keep mode {keep!r}")
+    return out.select(row_id, key, "copies", "first_id")
 
 
 def missing_flag(df: DataFrame, name: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.missing import col
@@ -44,3 +45,20 @@ def cast_columns(df: DataFrame, names: Sequence[str], dtype: str) -> DataFrame:
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[col(n) for n in names])
+
+
+def duplicate_key_count(df: DataFrame, key: str) -> int:
+    """Number of key values held by more than one row (0 for a proper row identity).
+
+    A map-side-combined count per key; one number reaches the driver.
+    """
+    return (df.groupBy(col(key)).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+            .agg(F.count(F.lit(1)).alias("dups")).collect()[0]["dups"])
+
+
+def require_unique_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` unchanged after checking that ``key`` identifies its rows; raises otherwise."""
+    dups = duplicate_key_count(df, key)
+    if dups:
+        raise ValueError(f"{dups} values of {key} occur more than once")
+    return df

@@ -52,6 +52,11 @@ def filter_in(df: DataFrame, name: str, values: Sequence) -> DataFrame:
     return df.where(col(name).isin(list(values)))
 
 
+def filter_like(df: DataFrame, name: str, pattern: str) -> DataFrame:
+    """Rows whose text matches a SQL LIKE pattern (case-sensitive; ``%`` and ``_`` wildcards)."""
+    return df.where(col(name).like(pattern))
+
+
 def lookup_enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]],
                   checked_rows: int | None = None) -> DataFrame:
     """Left-join code lookups, adding one description column each.

@@ -135,6 +135,14 @@ def one_sample_ttest_by_group(df: DataFrame, value: str, group: str, alpha: floa
     return out.select(col(group), F.col("n").cast("bigint").alias("n"), mean_name, "t", "p", "flag")
 
 
+def group_means(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Mean of each value column per group of non-null keys (only observed groups; NaN excluded)."""
+    keyed = df
+    for g in keys:
+        keyed = keyed.where(col(g).isNotNull())
+    return keyed.groupBy(*[col(g) for g in keys]).agg(*[F.avg(clean_double(df, v)).alias(v) for v in values])
+
+
 def group_mean_ci(df: DataFrame, value: str, groups: Sequence[str], mean_name: str = "mean",
                   z: float = 1.96, require_values: bool = True) -> DataFrame:
     """Per group of non-null keys: n, mean, mean -/+ z * sd / sqrt(n) (sd sample, null when

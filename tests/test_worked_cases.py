@@ -196,3 +196,17 @@ def test_profile_keeps_all_missing_numeric_columns(spark):
 def test_split_tolerates_null_keys(spark):
     df = spark.createDataFrame([(None,), (1,), (2,)], "k bigint")
     assert sampling.three_way_split(df, "k", 1).count() == 3
+
+
+def test_keys_like_means_and_duplicate_listing(spark):
+    from tablewright.operators import columns
+    df = spark.createDataFrame([(1, 7, "2017-01-05", 1.0), (2, 7, "2016-03-01", 3.0), (3, 8, "2017-12-31", float("nan"))],
+                               "id bigint, parcel bigint, d string, v double")
+    assert columns.duplicate_key_count(df, "id") == 0 and columns.duplicate_key_count(df, "parcel") == 1
+    with pytest.raises(ValueError):
+        columns.require_unique_key(df, "parcel")
+    assert sorted(r.id for r in relational.filter_like(df, "d", "%2017%").collect()) == [1, 3]
+    means = {r.parcel: r.v for r in stats.group_means(df, ["parcel"], ["v"]).collect()}
+    assert means == {7: 2.0, 8: None}
+    assert sorted(r.id for r in clean.duplicate_keys(df, "parcel", "id").collect()) == [1, 2]
+    assert [r.id for r in clean.duplicate_keys(df, "parcel", "id", keep="last").collect()] == [1]
