@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tablewright
 from tablewright.functions.missing import col
+from tablewright.operators import relational
 from tablewright.operators.relational import in_year, latest_per_key, lookup_enrich
 from tablewright.plans import property_config as cfg
 from tablewright.session import shared_dir
@@ -68,9 +70,23 @@ def acquire_latest(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "predictions"), lookups)
 
 
+def code_tag(*modules) -> str:
+    """A short hash of the given modules' source, so stored results built by other code are not reused."""
+    h = hashlib.md5(tablewright.__version__.encode())
+    for m in modules:
+        with open(m.__file__, "rb") as fh:
+            h.update(fh.read())
+    return h.hexdigest()[:10]
+
+
+def stored_path(spark: SparkSession, data_dir: str, name: str, *modules) -> str:
+    """Snapshot folder for ``name`` built from ``data_dir`` by the given modules' code."""
+    data_tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return shared_dir(spark, "snapshots", f"{name}-{code_tag(*modules)}-{data_tag}")
+
+
 def default_snapshot_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return shared_dir(spark, "snapshots", f"acquired_properties-v{tablewright.__version__}-{tag}")
+    return stored_path(spark, data_dir, "acquired_properties", sys.modules[__name__], cfg, relational)
 
 
 def acquire_latest_properties(spark: SparkSession, data_dir: str, snapshot_path: str | None = None,

@@ -8,6 +8,7 @@ aggregates, one number per column or per hash bucket.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from tablewright.functions.labels import collapse_categories, map_codes
 from tablewright.functions.missing import col, safe_gt_zero
 from tablewright.operators import clean as cleaning
+from tablewright.operators import features, quantiles
 from tablewright.operators.columns import drop_columns, numeric_columns, rename_columns
 from tablewright.operators.features import add_age, add_ratios, fit_minmax, fit_quantile_buckets
 from tablewright.operators.profile import profile
 from tablewright.operators.sampling import three_way_split
 from tablewright.plans import property_config as cfg
+from tablewright.plans import acquisition
 from tablewright.plans.acquisition import acquire_latest_properties
+from tablewright.sources.snapshot import cached_table
 
 KEY = "id"
 TARGET = "logerror"
@@ -119,9 +123,15 @@ def handle_missing_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return handle_missing_frame(acquire_latest_properties(spark, data_dir))
 
 
-def engineer_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned acquired sales with the engineered features (see ``engineer``)."""
-    return engineer(handle_missing_properties(spark, data_dir))
+def engineer_property_features(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Cleaned acquired sales with the engineered features (see ``engineer``).
+
+    Stored as a snapshot beside the acquired one, so the exploration jobs that all
+    start from it read it instead of repeating the cleaning and area quartiles.
+    """
+    path = acquisition.stored_path(spark, data_dir, "engineered_sales", sys.modules[__name__], cfg,
+                                   acquisition, cleaning, features, quantiles)
+    return cached_table(spark, path, lambda: engineer(handle_missing_properties(spark, data_dir)), refresh)
 
 
 def prepare_property_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
