@@ -104,7 +104,11 @@ class PropertyDataset:
 def prepare(handled: DataFrame, seed: int = cfg.SEED) -> PropertyDataset:
     """Engineer, drop the listed columns, deduplicate ignoring id, keep complete rows,
     split 56/24/20 and scale on the training rows."""
-    eng = engineer(handled)
+    return prepare_engineered(engineer(handled), seed)
+
+
+def prepare_engineered(eng: DataFrame, seed: int = cfg.SEED) -> PropertyDataset:
+    """``prepare`` from already engineered rows."""
     dropped = drop_columns(eng, cfg.PREPARED_DROP)
     full = cleaning.drop_duplicates(dropped, key=KEY).persist(StorageLevel.MEMORY_AND_DISK)
     complete = cleaning.complete_cases(full)
@@ -140,9 +144,10 @@ def prepare_property_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wrangle_property_dataset(spark: SparkSession, data_dir: str, refresh: bool = False) -> PropertyDataset:
-    """Acquire (from the snapshot), clean, engineer, deduplicate, split and scale."""
-    acquired = acquire_latest_properties(spark, data_dir, refresh=refresh)
-    return prepare(handle_missing_frame(acquired))
+    """Acquire, clean and engineer (both stored as snapshots), then deduplicate, split and scale."""
+    if refresh:
+        acquire_latest_properties(spark, data_dir, refresh=True)
+    return prepare_engineered(engineer_property_features(spark, data_dir, refresh=refresh))
 
 
 def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
