@@ -5,20 +5,20 @@ with the same columns works). Each job keeps a result table current while
 batches arrive and records its progress in a checkpoint folder, so a stopped
 query restarts where it left off. Results are written by ``foreachBatch`` into
 a ``VersionedTable`` whose version number is the batch id: a batch replayed
-after a failure rewrites the same version from the same inputs, so nothing is
+after a failure writes that version again from the same inputs, so nothing is
 lost or counted twice.
 
 - ``error_by_month``: per sale month, distinct sales and mean log error.
 - ``error_by_county``: per county code of the sold parcel (from a fixed
   property table), distinct sales, mean and mean absolute error.
-
-Copies of a sale may arrive at any distance from the first, so both keep every
-sale id seen in the (partitioned, checkpointed) state store; a watermark would
-bound that state only by dropping late rows, which would make the result depend
-on how the stream is batched. The aggregate state itself is one row per month
-or county.
 - ``latest_sales``: each parcel's sales on its latest date, merged batch by batch.
 - ``upsert_latest_one``: one latest sale per parcel, merged into a stored table.
+
+Copies of a sale may arrive at any distance from the first, so the two
+aggregating jobs keep every sale id seen in the (partitioned, checkpointed)
+state store; a watermark would bound that state only by dropping late rows,
+which would make the result depend on how the stream is batched. The aggregate
+state itself is one row per month or county.
 """
 
 from __future__ import annotations
