@@ -130,7 +130,7 @@ def upsert_latest_one(stream: DataFrame, table: VersionedTable, checkpoint: str,
     A sale inserts its parcel when absent and replaces the parcel's row when it is
     later, or on the same date with a smaller id; undated sales change nothing.
     Batch b writes version ``first_version + b`` from the newest version below it,
-    so a replayed batch rewrites its own version and the merge is idempotent.
+    so a replayed batch writes its own version again and the merge is idempotent.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = first_version + batch_id
