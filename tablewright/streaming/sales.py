@@ -48,13 +48,25 @@ def _clean_error(c):
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str | None):
+def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str | None,
+           state_partitions: int | None = None):
+    """Start the query. ``state_partitions`` sizes the state store of a new query (it is fixed
+    in the checkpoint afterwards); the session's own setting is restored right after the
+    query has taken its copy of the configuration."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
+    if not state_partitions:
+        return w.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _versioned_sink(table: VersionedTable, keep: int = 3):
@@ -65,13 +77,14 @@ def _versioned_sink(table: VersionedTable, keep: int = 3):
 
 
 def error_by_month(stream: DataFrame, result_path: str, checkpoint: str,
-                   available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                   available_now: bool = False, name: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Running (month, sales, mean_logerror) over the sale stream; undated sales belong to no month."""
     once = stream.where(F.col("transactiondate").isNotNull()).dropDuplicates(["id"])
     agg = once.groupBy(F.trunc(F.col("transactiondate"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.avg(_clean_error(F.col("logerror"))).alias("mean_logerror"))
     table = VersionedTable(stream.sparkSession, result_path, MONTH_SCHEMA)
-    return _start(agg, _versioned_sink(table), checkpoint, "complete", available_now, name)
+    return _start(agg, _versioned_sink(table), checkpoint, "complete", available_now, name, state_partitions)
 
 
 def parcel_counties(properties: DataFrame) -> DataFrame:
@@ -80,7 +93,8 @@ def parcel_counties(properties: DataFrame) -> DataFrame:
 
 
 def error_by_county(stream: DataFrame, properties: DataFrame, result_path: str, checkpoint: str,
-                    available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                    available_now: bool = False, name: str | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Running (fips, sales, mean_logerror, mean_abs_error) of the sale stream joined to a
     fixed property table; sales of unknown parcels or unknown counties have a null fips."""
     once = stream.dropDuplicates(["id"])
@@ -90,7 +104,7 @@ def error_by_county(stream: DataFrame, properties: DataFrame, result_path: str,
     agg = joined.groupBy("fips").agg(F.count(F.lit(1)).alias("sales"), F.avg(err).alias("mean_logerror"),
                                      F.avg(F.abs(err)).alias("mean_abs_error"))
     table = VersionedTable(stream.sparkSession, result_path, COUNTY_SCHEMA)
-    return _start(agg, _versioned_sink(table), checkpoint, "complete", available_now, name)
+    return _start(agg, _versioned_sink(table), checkpoint, "complete", available_now, name, state_partitions)
 
 
 def merge_latest_sales(current: DataFrame, batch: DataFrame) -> DataFrame:
