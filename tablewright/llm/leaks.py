@@ -28,7 +28,7 @@ FILTER_BITS = 22
 
 _WORD = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
 
 
 class _Hashes(dict):

@@ -115,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
     def cut(batches):
         ids, task, seen = encoder(tokenizer, id_bytes), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
-            for part in byte_slices(batch, TEXT, BATCH_BYTES // 4):
+            for part in byte_slices(batch, TEXT, BATCH_BYTES):
                 rows, owners = [], []
                 for i, doc in enumerate(part.column(1).to_pylist()):
                     made = ids.ids(doc or "") + end

@@ -33,7 +33,7 @@ class _Hashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         made = xxhash.xxh64_intdigest(word)
-        if len(self) < 500_000:
+        if len(self) < 250_000:
             self[word] = made
         return made
 

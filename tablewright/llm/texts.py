@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tablewright.llm.shipping import ship_package
 
 TEXT = "__text"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 TextFunction = Callable[[list], dict[str, Sequence]]
 

@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         end, number = id_bytes([end_id]), TaskContext.get().partitionId()
         lengths, owners, out = [0], [], None
         for batch in batches:
-            for part in byte_slices(batch, "text", BATCH_BYTES // 4):
+            for part in byte_slices(batch, "text", BATCH_BYTES):
                 if out is None:
                     system, path = _open(f"{folder}/part-{number:05d}-{uuid.uuid4().hex[:12]}.tokens")
                     system.create_dir(path.rpartition("/")[0], recursive=True)

@@ -95,7 +95,7 @@ class Tagger(dict):
 
     def __init__(self, learned: frozenset[str]):
         super().__init__({w: kind for kind, words in WORDS.items() for w in words.split()})
-        self.learned, self.most = learned, 500_000
+        self.learned, self.most = learned, 250_000
 
     def __missing__(self, word: str) -> str:
         kind = "insult" if any(t in self.learned for t in terms(word)) else ""
