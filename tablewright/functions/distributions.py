@@ -9,6 +9,7 @@ rows, one per group and test.
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
 
@@ -25,7 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TINY = 1e-300
 _EPS = 1e-15
-_MAX_ITER = 20000
 
 
 def _continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -36,7 +36,7 @@ def _continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarr
     d = 1.0 / d
     h = d.copy()
     active = np.ones_like(x, dtype=bool)
-    for m in range(1, _MAX_ITER + 1):
+    for m in itertools.count(1):
         m2 = 2.0 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.arithmetic import py_round_half_even
@@ -134,26 +134,18 @@ class OutlierRemoval:
     """Rows kept by the fence test, the fences used, and the removal count."""
     kept: DataFrame
     fences: dict
-    observation: Observation
+    counts: DataFrame
 
     def removed(self) -> int:
-        """Rows removed; available once an action has run on ``kept`` (runs a count otherwise)."""
-        try:
-            m = self.observation.get
-        except Exception:
-            m = {}
-        if not m:
-            self.kept.count()
-            m = self.observation.get
-        return int(m["rows_in"] - m["rows_kept"])
+        """Rows removed, counted in one pass over the input."""
+        return self.counts.first()["rows_removed"]
 
 
 def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> OutlierRemoval:
     """Drop rows strictly outside either IQR fence in any listed column.
 
     Fences come from the unfiltered input, so column order does not matter; values
-    on a fence and missing values never remove a row. The removal count is
-    gathered by an ``Observation`` while the result is computed, with no extra pass.
+    on a fence and missing values never remove a row.
     """
     fences = iqr_fences(df, columns, k)
     outside = F.lit(False)
@@ -163,26 +155,14 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Ou
             continue
         v = clean_double(df, c)
         outside = outside | F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
-    obs = Observation("outlier_removal")
-    counted_in = df.withColumn("__in", F.lit(1))
-    observed = counted_in.observe(obs, F.count(F.lit(1)).alias("rows_in"),
-                                  F.sum(F.when(~outside, 1).otherwise(0)).alias("rows_kept"))
-    kept = observed.where(~outside).drop("__in")
-    return OutlierRemoval(kept, fences, obs)
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(outside).alias("rows_removed"),
+                    F.count_if(~outside).alias("rows_kept"))
+    return OutlierRemoval(df.where(~outside), fences, counts)
 
 
 def outlier_report(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """One row: rows, rows_removed and rows_kept by the fence test of ``remove_outliers``."""
-    removal = remove_outliers(df, columns, k)
-    outside = F.lit(False)
-    for c in columns:
-        lo, hi = removal.fences[c]
-        if lo is None:
-            continue
-        v = clean_double(df, c)
-        outside = outside | F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(outside).alias("rows_removed"),
-                  F.count_if(~outside).alias("rows_kept"))
+    return remove_outliers(df, columns, k).counts
 
 
 def drop_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:

@@ -93,7 +93,7 @@ def lloyd_step(points: DataFrame, features: Sequence[str], centroids: Sequence[S
     return LloydStep(new, sizes, inertia)
 
 
-def _close(a: Sequence[Sequence[float]], b: Sequence[Sequence[float]], rel: float = 1e-12) -> bool:
+def _close(a: Sequence[Sequence[float]], b: Sequence[Sequence[float]], rel: float = 1e-9) -> bool:
     for ca, cb in zip(a, b):
         for x, y in zip(ca, cb):
             if abs(x - y) > rel * max(1.0, abs(x), abs(y)):
@@ -126,8 +126,7 @@ class KMeansResult:
         return spark.createDataFrame(rows, schema)
 
 
-def polish(points: DataFrame, features: Sequence[str], centroids: Sequence[Sequence[float]],
-           max_iter: int = 200) -> KMeansResult:
+def polish(points: DataFrame, features: Sequence[str], centroids: Sequence[Sequence[float]]) -> KMeansResult:
     """Lloyd steps until the centroids stop moving, renumbering clusters by ascending
     centroid (first feature, then the next) so that ties go to the lower number in
     the final numbering. The result is a fixed point: each row is nearest its own
@@ -135,10 +134,10 @@ def polish(points: DataFrame, features: Sequence[str], centroids: Sequence[Seque
     cur = sorted([list(map(float, c)) for c in centroids])
     it = 0
     step = lloyd_step(points, features, cur)
-    while it < max_iter:
+    while True:
         it += 1
         nxt = sorted(step.centroids)
-        if nxt == step.centroids and _close(cur, step.centroids):
+        if _close(nxt, step.centroids) and _close(cur, step.centroids):
             break
         cur = nxt
         step = lloyd_step(points, features, cur)
@@ -183,7 +182,7 @@ def kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed:
         if method == "mllib":
             starts = {k: _mllib_start(pts, features, k, seed, restarts, max_iter) for k in ks}
         else:
-            starts = {k: c for k, (c, _) in fit_many(pts, features, ks, restarts, seed, max_iter).items()}
+            starts = {k: c for k, (c, _) in fit_many(pts, features, ks, restarts, seed).items()}
         return {k: polish(pts, features, starts[k]) for k in ks}
     finally:
         pts.unpersist()

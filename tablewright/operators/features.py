@@ -54,12 +54,9 @@ def fixed_buckets(df: DataFrame, column: str, edges: Sequence[float], labels: Se
     return df.withColumn(name, right_closed_cut(col(column), list(edges), list(labels)))
 
 
-def one_hot_levels(df: DataFrame, column: str, max_levels: int = 1000) -> list[str]:
-    """Sorted distinct non-null values of ``column``; refuses more than ``max_levels``."""
-    levels = (df.select(col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-              .limit(max_levels + 1).collect())
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; one-hot encoding refused")
+def one_hot_levels(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-null values of ``column``; each becomes a column, so they are few."""
+    levels = df.select(col(column).alias("v")).where(F.col("v").isNotNull()).distinct().collect()
     return sorted(r["v"] for r in levels)
 
 
@@ -87,11 +84,11 @@ def one_hot_names(column: str, levels: Sequence[str], taken: Sequence[str] = ())
     return names
 
 
-def one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> DataFrame:
+def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by 0/1 indicators, one per sorted level, none dropped; a null row is all 0."""
     out = df
     for c in columns:
-        levels = one_hot_levels(out, c, max_levels)
+        levels = one_hot_levels(out, c)
         keep = [x for x in out.columns if x != c]
         names = one_hot_names(c, levels, taken=keep)
         indicators = [F.coalesce((col(c) == F.lit(lv)).cast("int"), F.lit(0)).alias(n)

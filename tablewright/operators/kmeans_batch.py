@@ -93,9 +93,9 @@ def _step_schema(d: int) -> str:
 
 
 def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 10,
-             seed: int = 514, max_iter: int = 300) -> dict[int, tuple[list[list[float]], float]]:
+             seed: int = 514) -> dict[int, tuple[list[list[float]], float]]:
     """For each k, the best of ``restarts`` k-means++ starts run by Lloyd's algorithm until
-    assignments stop changing. Returns k -> (centroids, inertia). ``points`` holds the
+    centroids move by less than a billionth. Returns k -> (centroids, inertia). ``points`` holds the
     feature columns (present values only)."""
     feats = list(features)
     d = len(feats)
@@ -121,9 +121,7 @@ def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int], rest
         centers = {m: np.asarray(c, dtype="float64") for m, c in chosen.items()}
         inertia = {m: float("inf") for m in models}
         running = set(models)
-        for _ in range(max_iter):
-            if not running:
-                break
+        while running:
             task = _step_task(feats, {m: centers[m].tolist() for m in running})
             sums = (pts.mapInPandas(task, _step_schema(d)).groupBy("model", "cluster")
                     .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
@@ -136,7 +134,7 @@ def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int], rest
                 sse[m] += row["sse"]
             for m in list(running):
                 inertia[m] = sse[m]
-                if np.array_equal(new[m], centers[m]):
+                if np.allclose(new[m], centers[m], rtol=1e-9, atol=1e-12):
                     running.discard(m)
                 centers[m] = new[m]
         best = {}

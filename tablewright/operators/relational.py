@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import col
-from tablewright.sources.tables import broadcast_if_small
 
 
 def latest_per_key(facts: DataFrame, key: str, order: str, ties: str = "all",
@@ -57,22 +56,18 @@ def filter_like(df: DataFrame, name: str, pattern: str) -> DataFrame:
     return df.where(col(name).like(pattern))
 
 
-def lookup_enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]],
-                  checked_rows: int | None = None) -> DataFrame:
+def lookup_enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
     """Left-join code lookups, adding one description column each.
 
     ``lookups`` holds ``(table, code_column, description_column, alias)``. A code
     that is null or has no lookup row gives a null description; every input row
     survives. Spark's planner broadcasts each lookup when its measured size is
     under ``spark.sql.autoBroadcastJoinThreshold``, so the fact side is not
-    shuffled for code tables; with ``checked_rows`` the hint is forced after an
-    explicit row-count check instead. Lookups hold one row per code, as a left
+    shuffled for code tables. Lookups hold one row per code, as a left
     join with a repeated code would multiply fact rows.
     """
     out = df
     for table, code, desc, alias in lookups:
         small = table.select(col(code).alias(f"__code_{alias}"), col(desc).alias(alias))
-        if checked_rows is not None:
-            small = broadcast_if_small(small, checked_rows)
         out = out.join(small, col(code) == F.col(f"__code_{alias}"), "left").drop(f"__code_{alias}")
     return out

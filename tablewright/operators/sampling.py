@@ -31,7 +31,7 @@ def seeded_sample(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     per-partition top-k merged once, so no partition is sorted whole.
     """
     h = seeded_hash(col(key), seed)
-    return df.withColumn("__h", h).orderBy("__h", col(key)).limit(n).drop("__h")
+    return df.withColumn("__h", h).orderBy("__h", col(key), F.xxhash64(*[col(c) for c in df.columns])).limit(n).drop("__h")
 
 
 def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.3) -> tuple[int, int, int]:
@@ -42,7 +42,7 @@ def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.3) ->
 
 
 def three_way_split(df: DataFrame, key: str, seed: int, test_share: float = 0.2,
-                    validate_share: float = 0.3, name: str = "split", bucket_bits: int = 20) -> DataFrame:
+                    validate_share: float = 0.3, name: str = "split", bucket_bits: int = 16) -> DataFrame:
     """Add ``name`` = 'train' / 'validate' / 'test' with exact sizes (see ``split_sizes``).
 
     Rows are ordered by (seeded hash, key) and the first ``test`` go to test, the
@@ -50,7 +50,7 @@ def three_way_split(df: DataFrame, key: str, seed: int, test_share: float = 0.2,
     rows per bucket of the hash's leading ``bucket_bits`` bits (at most 2^bits
     small rows reach the driver); whole buckets take their label from the running
     counts, and only the at most two buckets that straddle a boundary are ranked,
-    each in its own task. The key should be unique.
+    each in its own task. Rows that share a key are ordered by a hash of all their columns.
     """
     h = seeded_hash(col(key), seed)
     hashed = df.withColumn("__h", h).withColumn("__b", hash_bucket(F.col("__h"), bucket_bits))
@@ -84,7 +84,7 @@ def three_way_split(df: DataFrame, key: str, seed: int, test_share: float = 0.2,
     parts = [whole.withColumn(name, whole_label)]
     if boundary:
         start_map = F.create_map(*[x for b in boundary for x in (F.lit(b), F.lit(starts[b]))])
-        w = Window.partitionBy("__b").orderBy("__h", col(key))
+        w = Window.partitionBy("__b").orderBy("__h", col(key), F.xxhash64(*[col(c) for c in df.columns]))
         edge = hashed.where(F.col("__b").isin(boundary))
         rank = F.element_at(start_map, F.col("__b")) + F.row_number().over(w) - 1
         parts.append(edge.withColumn(name, label_for_rank(rank)))

@@ -14,20 +14,20 @@ The plan, written once as DataFrame operations:
 from __future__ import annotations
 
 import hashlib
-import os
-import sys
+import importlib.util
+import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tablewright
 from tablewright.functions.missing import col
-from tablewright.operators import relational
 from tablewright.operators.relational import in_year, latest_per_key, lookup_enrich
 from tablewright.plans import property_config as cfg
 from tablewright.session import shared_dir
 from tablewright.sources.snapshot import cached_table
 from tablewright.sources.tables import read_table
+from tablewright.sources.versioned import VersionedTable
 
 DESCRIPTION_ORDER = ["aircon", "architecture", "building_class", "heating", "landuse", "story", "construct_type"]
 
@@ -55,7 +55,7 @@ def acquire_latest_frame(properties: DataFrame, predictions: DataFrame, lookups:
     land_code, land_desc = spec["landuse"]
     landuse = (lookups["landuse"].where(col(land_desc).isin(list(labels)))
                .select(col(land_code).alias("__land_code"), col(land_desc).alias("landuse")))
-    single_family = properties.join(F.broadcast(landuse), col(land_code) == F.col("__land_code"), "inner").drop("__land_code")
+    single_family = properties.join(landuse, col(land_code) == F.col("__land_code"), "inner").drop("__land_code")
 
     paired = single_family.join(latest, F.col("parcelid") == F.col("__sale_parcel"), "inner").drop("__sale_parcel")
     others = [(lookups[alias], code, desc, alias) for _, code, desc, alias in cfg.LOOKUPS if alias != "landuse"]
@@ -70,23 +70,40 @@ def acquire_latest(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "predictions"), lookups)
 
 
-def code_tag(*modules) -> str:
-    """A short hash of the given modules' source, so stored results built by other code are not reused."""
+def code_tag() -> str:
+    """A short hash of the code that shapes results, so stored results of other code are not reused.
+
+    Sources are read through their loaders, which also serve zipped packages.
+    """
     h = hashlib.md5(tablewright.__version__.encode())
-    for m in modules:
-        with open(m.__file__, "rb") as fh:
-            h.update(fh.read())
+    for part in ("functions", "operators", "plans"):
+        package = importlib.util.find_spec(f"tablewright.{part}")
+        for module in sorted(m.name for m in pkgutil.iter_modules(package.submodule_search_locations)):
+            name = f"{package.name}.{module}"
+            h.update((importlib.util.find_spec(name).loader.get_source(name) or "").encode())
     return h.hexdigest()[:10]
 
 
-def stored_path(spark: SparkSession, data_dir: str, name: str, *modules) -> str:
-    """Snapshot folder for ``name`` built from ``data_dir`` by the given modules' code."""
-    data_tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return shared_dir(spark, "snapshots", f"{name}-{code_tag(*modules)}-{data_tag}")
+def data_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short hash of the folder's full address, the same from any working directory."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.md5(system.makeQualified(path).toString().encode()).hexdigest()[:12]
+
+
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Snapshot folder for ``name``, built from ``data_dir`` by this code."""
+    return shared_dir(spark, "snapshots", f"{name}-{code_tag()}-{data_tag(spark, data_dir)}")
 
 
 def default_snapshot_path(spark: SparkSession, data_dir: str) -> str:
-    return stored_path(spark, data_dir, "acquired_properties", sys.modules[__name__], cfg, relational)
+    return stored_path(spark, data_dir, "acquired_properties")
+
+
+def acquired_version(spark: SparkSession, data_dir: str) -> int:
+    """The version of the stored acquired sales, which are built first if there are none."""
+    acquire_latest_properties(spark, data_dir)
+    return VersionedTable(spark, default_snapshot_path(spark, data_dir)).latest()
 
 
 def acquire_latest_properties(spark: SparkSession, data_dir: str, snapshot_path: str | None = None,

@@ -119,3 +119,9 @@ PROPERTY_SCHEMA = (
     "assessmentyear int, landtaxvaluedollarcnt double, taxamount double, taxdelinquencyflag string, "
     "taxdelinquencyyear int, censustractandblock double"
 )
+
+# Numeric features whose trend with the error is drawn, and the columns whose categories are compared.
+TREND_FEATURES = ["bathrooms", "bedrooms", "area", "garagetotalsqft", "latitude", "longitude", "lotsizesquarefeet",
+                  "tax_amount", "age", "openness", "tax_per_sqft", "est_tax_rate", "val_per_sqft"]
+TEXT_COLUMNS = ["county", "aircon", "heating", "home_size", "landuse", "propertycountylandusecode", "propertyzoningdesc"]
+CODE_COLUMNS = ["regionidcity", "regionidzip", "year_built"]

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.labels import interval_labels, right_closed_cut, sign_label
-from tablewright.functions.missing import col
+from tablewright.functions.missing import clean_double, col
 from tablewright.operators import stats
 from tablewright.operators.chartdata import scatter_density as scatter_op
 from tablewright.operators.clean import remove_outliers
 from tablewright.operators.columns import numeric_columns
+from tablewright.operators.quantiles import long_values
 from tablewright.plans import property_config as cfg
 from tablewright.plans.property_pipeline import engineer_property_features, wrangle_property_dataset
 
@@ -64,7 +65,7 @@ def mean_error_by_county_sign_size(spark: SparkSession, data_dir: str) -> DataFr
     df = error_frame(spark, data_dir)
     keyed = df.where(col("county").isNotNull() & col("home_size").isNotNull())
     return keyed.groupBy("county", "sign", "home_size").agg(
-        F.count(col("abs_error")).alias("n"), F.avg(col("abs_error")).alias("mean_abs_error"))
+        F.count(clean_double(df, "abs_error")).alias("n"), F.avg(clean_double(df, "abs_error")).alias("mean_abs_error"))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,26 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.linear_trend(error_frame(spark, data_dir), "age", "abs_error", ["county", "sign"])
 
 
+def error_trend_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of absolute error on each numeric feature, to see which go with larger errors."""
+    df = error_frame(spark, data_dir)
+    present = [f for f in cfg.TREND_FEATURES if f in df.columns]  # sparse columns may have been dropped
+    long = long_values(df, present, by=["abs_error"]).withColumnRenamed("column", "feature")
+    trends = stats.linear_trend(long, "value", "abs_error", ["feature"])
+    features = spark.createDataFrame([(f,) for f in cfg.TREND_FEATURES], "feature string")
+    return features.join(trends, "feature", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+
+
+def mean_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error with its interval for every category of each text and code column."""
+    df = error_frame(spark, data_dir)
+    pairs = [F.struct(F.lit(c).alias("column"), (col(c).cast("bigint") if c in cfg.CODE_COLUMNS else col(c))
+                      .cast("string").alias("category")) for c in (*cfg.TEXT_COLUMNS, *cfg.CODE_COLUMNS) if c in df.columns]
+    # Every row comes once for each column, so the overall mean stays that of the rows.
+    long = df.select("abs_error", F.inline(F.array(*pairs)))
+    return stats.group_mean_ci(long, "abs_error", ["column", "category"], mean_name="mean_abs_error")
+
+
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter_op(error_frame(spark, data_dir), "age", "abs_error", facet="sign", bins=10)
 

@@ -8,7 +8,6 @@ aggregates, one number per column or per hash bucket.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.labels import collapse_categories, map_codes
 from tablewright.functions.missing import col, safe_gt_zero
 from tablewright.operators import clean as cleaning
-from tablewright.operators import features, quantiles
 from tablewright.operators.columns import drop_columns, numeric_columns, rename_columns
 from tablewright.operators.features import add_age, add_ratios, fit_minmax, fit_quantile_buckets
 from tablewright.operators.profile import profile
@@ -131,10 +129,11 @@ def engineer_property_features(spark: SparkSession, data_dir: str, refresh: bool
     """Cleaned acquired sales with the engineered features (see ``engineer``).
 
     Stored as a snapshot beside the acquired one, so the exploration jobs that all
-    start from it read it instead of repeating the cleaning and area quartiles.
+    start from it read it instead of repeating the cleaning and area quartiles. It
+    belongs to one version of the acquired sales: a refresh of those gives a new one.
     """
-    path = acquisition.stored_path(spark, data_dir, "engineered_sales", sys.modules[__name__], cfg,
-                                   acquisition, cleaning, features, quantiles)
+    version = acquisition.acquired_version(spark, data_dir)
+    path = acquisition.stored_path(spark, data_dir, f"engineered_sales-{version}")
     return cached_table(spark, path, lambda: engineer(handle_missing_properties(spark, data_dir)), refresh)
 
 

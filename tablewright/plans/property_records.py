@@ -185,4 +185,4 @@ def first_value(c):
 def read_properties_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """Property records from headed CSV files, read with the declared schema (no inference)."""
     from tablewright.sources.csv import read_csv
-    return read_csv(spark, path, cfg.PROPERTY_SCHEMA)
+    return read_csv(spark, path, cfg.PROPERTY_SCHEMA, multiline=True)

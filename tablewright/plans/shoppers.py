@@ -3,8 +3,6 @@ profiles, export and segmentation."""
 
 from __future__ import annotations
 
-import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from tablewright.operators.cluster import kmeans, used_rows
 from tablewright.operators.features import fit_minmax, one_hot
 from tablewright.operators.profile import profile
 from tablewright.operators.sampling import head, three_way_split
+from tablewright.plans.acquisition import data_tag
 from tablewright.session import shared_dir
 from tablewright.sources.csv import read_csv, write_csv
 from tablewright.sources.tables import read_table
@@ -93,15 +92,14 @@ def shopper_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return shared_dir(spark, "exports", f"shoppers-{tag}")
+    return shared_dir(spark, "exports", f"shoppers-{data_tag(spark, data_dir)}")
 
 
 def export_shoppers_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every shopper to a headed CSV folder (replacing it) and read it back with the declared schema."""
     target = path or export_path(spark, data_dir)
     write_csv(shoppers(spark, data_dir), target)
-    return read_csv(spark, target, SHOPPER_SCHEMA)
+    return read_csv(spark, target, SHOPPER_SCHEMA, multiline=True)
 
 
 def kmeans_scaling_effect(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
@@ -140,9 +138,9 @@ def shopper_dataset(spark: SparkSession, data_dir: str, source: DataFrame | None
     df = source if source is not None else shoppers(spark, data_dir)
     target = export_path(spark, data_dir)
     write_csv(df, target)
-    loaded = read_csv(spark, target, SHOPPER_SCHEMA)
+    loaded = read_csv(spark, target, SHOPPER_SCHEMA, multiline=True)
     scored = cleaning.upper_outlier_excess(loaded, MEASURES, k=1.5)
-    encoded = one_hot(loaded, CATEGORICAL)
+    encoded = one_hot(scored, CATEGORICAL)
     cleaned = handle_missing_frame(encoded)
     split = three_way_split(cleaned, KEY, SEED)
     measures = [m for m in MEASURES if m in split.columns]
@@ -151,8 +149,8 @@ def shopper_dataset(spark: SparkSession, data_dir: str, source: DataFrame | None
 
 
 def wrangle_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded, cleaned shoppers with a ``split`` column and measures scaled to the
-    training rows' range (see ``shopper_dataset`` for the profile and outlier summary)."""
+    """The encoded, cleaned shoppers with upper-outlier scores, a ``split`` column and measures
+    scaled to the training rows' range (see ``shopper_dataset`` for the profile and outlier summary)."""
     return shopper_dataset(spark, data_dir).prepared
 
 

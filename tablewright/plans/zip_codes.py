@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.reshape import melt, stack
-from tablewright.sources.tables import broadcast_if_small, read_table
+from tablewright.sources.tables import read_table
 
 ZIP_SLOTS = [f"zip_{i}" for i in range(1, 7)]
 
@@ -23,14 +23,13 @@ def stack_zip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([props, melt_city_zips(spark, data_dir)]).select("regionidzip", "City")
 
 
-def property_cities(spark: SparkSession, data_dir: str, max_pairs: int = 1_000_000) -> DataFrame:
+def property_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, regionidzip, city) for each property and each city listing its zip; null city when none.
 
-    The pair lookup is broadcast only after a row-count check, so a zip held by
-    a large share of properties never concentrates in one shuffle partition.
+    The planner sends the pairs to every task if they are small; else adaptive
+    execution splits zips that many properties share.
     """
     pairs = melt_city_zips(spark, data_dir).select(F.col("City").alias("city"), F.col("regionidzip").alias("__zip"))
-    pairs = broadcast_if_small(pairs, max_pairs)
     props = read_table(spark, data_dir, "property_records").select("id", "regionidzip")
     joined = props.join(pairs, F.col("regionidzip").cast("bigint") == F.col("__zip"), "left")
     return joined.select("id", "regionidzip", "city")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,17 +14,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read lazily; filters and projections reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint only after checking that the table holds at most ``max_rows`` rows.
-
-    The check runs a bounded ``limit`` count, so it costs at most ``max_rows + 1``
-    rows of work. Larger tables are returned unhinted and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
