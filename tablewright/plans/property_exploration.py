@@ -101,12 +101,15 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_property_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tests on outlier-filtered training sales, one row per test and group.
+    """Figures and tests on outlier-filtered training sales, one row per figure or test and group.
 
     Training rows of the prepared dataset are screened for interquartile
     outliers on every numeric column except ``poolcnt`` and the key (the
     target included); then age and absolute error are tested for correlation in each
-    county, and absolute and signed error are compared across counties.
+    county, and absolute and signed error are compared across counties. Beside the
+    tests stand what charts of the same rows show: the correlation of every pair of
+    measures, and each county's mean error and trend of error with age. These have
+    no p. ``statistic`` is r, F, the mean or the slope.
     Columns: test, measure, county, n, statistic, p, reject.
     """
     data = wrangle_property_dataset(spark, data_dir)
@@ -119,4 +122,16 @@ def explore_property_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     anova = stats.anova_oneway(kept, ["abs_error", "logerror"], "county", cfg.ALPHA).select(
         F.lit("anova").alias("test"), "measure", F.lit(None).cast("string").alias("county"), "n",
         F.col("f").alias("statistic"), "p", "reject")
-    return pearson.unionByName(anova)
+    measures = [c for c in cfg.CORRELATION_MEASURES if c in kept.columns]
+    none = F.lit(None)
+
+    def figure(rows: DataFrame, name: str, measure, county, statistic: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("test"), measure.alias("measure"), county.cast("string").alias("county"), "n",
+                           F.col(statistic).alias("statistic"), none.cast("double").alias("p"),
+                           none.cast("boolean").alias("reject"))
+
+    pairs = figure(stats.corr_matrix(kept, measures).where("x < y"), "correlation", F.concat_ws("~", "x", "y"), none, "r")
+    means = figure(stats.group_mean_ci(kept, "abs_error", ["county"]), "mean", F.lit("abs_error"), F.col("county"), "mean")
+    trends = figure(stats.linear_trend(kept, "age", "abs_error", ["county"]), "trend", F.lit("abs_error~age"),
+                    F.col("county"), "slope")
+    return pearson.unionByName(anova).unionByName(pairs).unionByName(means).unionByName(trends)

@@ -73,3 +73,11 @@ def test_trends_and_category_means(spark, folder):
 def test_prepared_shoppers_carry_outlier_scores(spark, folder):
     table = shoppers.wrangle_shoppers(spark, folder)
     assert [c for c in table.columns if c.endswith("_upper_outliers")] and table.where("split is null").count() == 0
+
+
+def test_exploration_holds_tests_and_figures(spark, folder):
+    found = property_exploration.explore_property_errors(spark, folder).toPandas()
+    assert set(found["test"]) == {"pearson", "anova", "correlation", "mean", "trend"}
+    assert found.loc[found["test"] == "correlation", "statistic"].dropna().between(-1, 1).all()
+    by_test = found.groupby("test")["n"].max()
+    assert by_test["mean"] >= by_test["trend"] > 0
