@@ -13,8 +13,9 @@
    table) and aggregates with map-side combining: values inside any bracket
    are counted per distinct value, all others only add to per-target counts of
    values below the bracket. Rows are never copied per target.
-3. A window over the few in-bracket values turns counts into ranks and picks
-   the order statistics around each target, which are then interpolated.
+3. Brackets are cut into slices of equal width. Counts per slice tell which ones
+   hold the order statistics around each target, and only the values of those
+   slices are ranked, each slice on its own; the two values are interpolated.
 
 Every step is a distributed aggregate; nothing the size of the data reaches the
 driver. ``approx_quantiles`` is the one-pass sketch alone.
@@ -32,6 +33,19 @@ from pyspark.sql import functions as F
 from tablewright.functions.missing import clean_double, col
 
 DEFAULT_ACCURACY = 10_000
+SLICES = 256
+SALTS = 32
+
+
+def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of rows with a table of one row per group, where a group may hold most of the rows.
+
+    Rows are spread over copies of their group's row by a hash of all their columns, which a
+    repeated task gives again; only equal rows stay together.
+    """
+    salted = per_group.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    spread = rows.withColumn("__salt", F.pmod(F.xxhash64(*[col(c) for c in rows.columns]), F.lit(SALTS)).cast("int"))
+    return spread.join(salted, [*keys, "__salt"]).drop("__salt")
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -119,6 +133,16 @@ def _edge(i):
     return F.col("__a") + F.lit(i) * ((F.col("__bb") - F.col("__a")) / F.col("__nb"))
 
 
+def _slice(k: int):
+    """A number that never falls as ``__cv`` rises and takes SLICES steps within each bracket; -1 outside of all."""
+    steps = F.lit(0)
+    for i in range(k):
+        low, width = F.col(f"__lo{i}"), F.col(f"__hi{i}") - F.col(f"__lo{i}")
+        share = F.when(width < float("inf"), F.try_divide(F.col("__cv") - low, width))
+        steps = steps + F.floor(SLICES * F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(share, F.lit(0.0)))))
+    return F.when(F.col("__cv").isNull(), F.lit(-1)).otherwise(steps)
+
+
 def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[float] = (),
                    names: Sequence[str] | None = None, bins: int | None = None, closed: str = "right",
                    accuracy: int = DEFAULT_ACCURACY, with_stats: bool = False) -> Summary:
@@ -127,14 +151,14 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
     Pass 1 aggregates count, mean, sample std, min, max and (with ``probs``) the
     quantile brackets per (group, column). Pass 2 joins the values with that
     small table and, in one aggregation, counts each value's bin and the
-    in-bracket values; a window over that small result turns counts into ranks.
+    in-bracket values, which are then ranked where a quantile lies.
     Bins are right-closed (minimum in bin 1, constant columns widened by 0.1%)
     or left-closed (last bin closed, constants widened by 0.5), with edges
     ``a + i * ((b - a) / bins)``; empty bins are included.
 
-    A pass result read by several outputs (``with_stats`` with quantiles or bins,
-    or quantiles with bins) is computed once into the cache; it is small, one row
-    per column and per bin or in-bracket value.
+    A pass result read more than once (the moments with ``with_stats``, the counts
+    with ``probs``) is computed once into the cache; it is small, one row per column
+    and per bin or in-bracket value.
     """
     probs = [float(p) for p in probs]
     k = len(probs)
@@ -166,9 +190,7 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
         cols += [*_bin_edges_cols(bins, closed), F.lit(bins).cast("double").alias("__nb")]
         carried += ["__a", "__bb", "__nb"]
     bounds = first.select(*cols)
-    bounds_side = F.broadcast(bounds) if not by else bounds
-
-    joined = long.join(bounds_side, on=keys, how="inner")
+    joined = join_per_group(long, bounds, keys) if by else long.join(F.broadcast(bounds), keys)
     v = F.col("value")
     # The bracket and edge columns depend only on the group key; carrying them through
     # the grouping spares a second join with the bounds later.
@@ -188,8 +210,10 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
             hits = [F.when(v >= _edge(i), 1).otherwise(0) for i in range(1, bins)]
         group_cols.append((F.lit(1) + sum(hits, F.lit(0))).cast("int").alias("__bin"))
     counted = joined.groupBy(*group_cols).agg(*sums)
-    if k and bins:
+    if k:
+        # Read for slices, for values and for bins, but only made once.
         counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    if k and bins:
         counted.count()
 
     bins_df = None
@@ -211,22 +235,31 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
         rank_keys = ["__n", *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)]]
         rows = counted.groupBy(*kcols, *rank_keys, "__cv").agg(F.sum("__c").alias("__c"),
                                            *[F.sum(f"__below{i}").alias(f"__below{i}") for i in range(k)])
-        whole_key = Window.partitionBy(*kcols)
-        before = (Window.partitionBy(*kcols).orderBy(F.col("__cv").asc_nulls_first())
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.select(
-            *kcols, "__n", "__cv", "__c", *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)],
-            *[F.coalesce(F.sum(F.when(F.col("__cv").isNull(), F.col(f"__below{i}"))).over(whole_key), F.lit(0))
-              .alias(f"__out{i}") for i in range(k)],
-            F.coalesce(F.sum(F.when(F.col("__cv").isNotNull(), F.col("__c"))).over(before), F.lit(0)).alias("__before"))
-        cands = rows.where(F.col("__cv").isNotNull())
+        rows = rows.withColumn("__slice", _slice(k))
+        per_key = Window.partitionBy(*kcols)
+        earlier = per_key.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+        slices = rows.groupBy(*kcols, "__n", "__slice").agg(
+            F.sum(F.when(F.col("__cv").isNotNull(), F.col("__c")).otherwise(0)).alias("__held"), *[F.sum(f"__below{i}").alias(f"__below{i}") for i in range(k)])
+        slices = slices.select(
+            *kcols, "__n", "__slice", "__held",
+            F.coalesce(F.sum("__held").over(earlier), F.lit(0)).alias("__earlier"),
+            *[F.coalesce(F.sum(F.when(F.col("__slice") < 0, F.col(f"__below{i}"))).over(per_key), F.lit(0))
+              .alias(f"__out{i}") for i in range(k)])
+        needed = F.lit(False)
+        for i, p in enumerate(probs):
+            pos, first = F.lit(p) * (F.col("__n") - 1).cast("double"), F.col(f"__out{i}") + F.col("__earlier")
+            needed = needed | ((first <= F.ceil(pos)) & (F.floor(pos) < first + F.col("__held")))
+        slices = slices.where((F.col("__held") > 0) & needed).drop("__n", "__held")
+        before = Window.partitionBy(*kcols, "__slice").orderBy("__cv").rowsBetween(Window.unboundedPreceding, -1)
+        cands = rows.join(slices, [*keys, "__slice"]).withColumn(
+            "__before", F.col("__earlier") + F.coalesce(F.sum("__c").over(before), F.lit(0)))
         targets = []
         for i, p in enumerate(probs):
             pos = F.lit(p) * (F.col("__n") - 1).cast("double")
             start = F.col(f"__out{i}") + F.col("__before")
             targets.append(F.struct(
                 F.lit(i).alias("__t"),
-                ((F.col("__cv") >= F.col(f"__lo{i}")) & (F.col("__cv") <= F.col(f"__hi{i}"))).alias("__in"),
+                ((F.col(f"__below{i}") == 0) & (F.col("__cv") <= F.col(f"__hi{i}"))).alias("__in"),
                 start.alias("__start"), (start + F.col("__c")).alias("__end"),
                 F.floor(pos).cast("bigint").alias("__jf"), F.ceil(pos).cast("bigint").alias("__jc"),
                 (pos - F.floor(pos)).alias("__frac")))
@@ -243,4 +276,6 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
         quant_df = picked.groupBy(*kcols).agg(
             F.max("__n").alias("n"),
             *[F.max(F.when(F.col("__t") == i, F.col("__q"))).alias(name) for i, name in enumerate(out_names)])
+        missed = F.raise_error(F.lit("a quantile lies outside its bracket; use a higher accuracy")).cast("double")
+        quant_df = quant_df.select(*kcols, "n", *[F.coalesce(col(name), missed).alias(name) for name in out_names])
     return Summary(stats, quant_df, bins_df)

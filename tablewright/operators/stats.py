@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.arithmetic import clamp
 from tablewright.functions.distributions import f_upper_p, t_two_sided_p
 from tablewright.functions.missing import clean_double, col
-from tablewright.operators.quantiles import exact_quantiles
+from tablewright.operators.quantiles import exact_quantiles, join_per_group
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -174,7 +174,7 @@ def box_stats(df: DataFrame, value: str, groups: Sequence[str], k: float = 1.5)
     v = clean_double(keyed, value)
     vals = keyed.select(*[col(g) for g in groups], v.alias("__v")).where(F.col("__v").isNotNull())
     q = exact_quantiles(vals, ["__v"], [0.25, 0.5, 0.75], by=list(groups), names=["q1", "median", "q3"]).drop("column")
-    joined = vals.join(q, list(groups), "inner")
+    joined = join_per_group(vals, q, groups)
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - F.lit(k) * iqr, F.col("q3") + F.lit(k) * iqr
     out = joined.groupBy(*[col(g) for g in groups], "n", "q1", "median", "q3").agg(
