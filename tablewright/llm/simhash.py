@@ -151,7 +151,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, id: str = "doc_id", te
     which no row has one has none. Repeated rows are returned as often as they come.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs.withColumnRenamed(id, "id"), words_each, "id", text).checkpoint()
+    own = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    prints = fingerprints(own, words_each, "id", "text").checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
     roots = link_fingerprints(distinct.select("fingerprint")).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -83,6 +83,13 @@ def test_near_duplicates(docs, odd_docs, no_docs):
         [(i, plain_fingerprint(r.text or "")) for i, r in enumerate(odd_docs.collect())])})
 
 
+def test_near_duplicates_beside_columns_of_the_same_names(odd_docs):
+    clashing = odd_docs.withColumns({c: F.lit("x") for c in ("id", "fingerprint", "component_id", "root")})
+    found = simhash.near_duplicates(clashing)
+    assert Counter(found.collect()) == Counter(simhash.near_duplicates(odd_docs).collect())
+    assert simhash.one_of_each(clashing.checkpoint()).columns == clashing.columns
+
+
 @pytest.mark.parametrize("n", [5, 300])
 def test_links_at_an_anchor(n):
     """Both ways of comparing the values at one anchor, on a chain and on random neighbours."""
