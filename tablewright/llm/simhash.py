@@ -136,7 +136,9 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     halves = [F.shiftrightunsigned(value, k).bitwiseAND(0x7FFFFFFF) for k in (0, 32)]
     # The half's number goes into a bit that code words leave free.
     anchors = F.concat(_anchors(halves[0]), F.transform(_anchors(halves[1]), lambda x: x.bitwiseOR(1 << 31)))
-    near = prints.select(F.explode(anchors).alias("anchor"), "fingerprint")
+    # Fingerprints are small and come in few partitions, but each is copied to some 60 anchors: deal them to all cores.
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.rdd.getNumPartitions())
+    near = prints.repartition(tasks, "fingerprint").select(F.explode(anchors).alias("anchor"), "fingerprint")
     links = (near.repartition("anchor").sortWithinPartitions("anchor", "fingerprint")
              .mapInArrow(lambda batches: _link(batches, MOST_BITS), "a bigint, b bigint"))
     return connected_components(links)
