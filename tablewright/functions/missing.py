@@ -61,13 +61,6 @@ def count_missing(df: DataFrame, name: str) -> Column:
     return F.count_if(missing(df, name))
 
 
-def nonnull_fraction_cols(df: DataFrame, names: list[str]) -> Column:
-    """Number of the named columns that are present in a row."""
-    if not names:
-        return F.lit(0)
-    return sum((present(df, n).cast("int") for n in names), F.lit(0))
-
-
 def missing_count_row(df: DataFrame, names: list[str]) -> Column:
     """Number of the named columns that are missing in a row."""
     if not names:

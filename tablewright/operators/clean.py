@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.arithmetic import py_round_half_even
-from tablewright.functions.missing import clean_double, col, count_present, fill_value, missing, present
+from tablewright.functions.missing import clean_double, col, count_present, fill_value, present
 from tablewright.operators.columns import numeric_columns
 from tablewright.operators.profile import describe
 from tablewright.operators.quantiles import exact_quantiles
@@ -195,7 +195,3 @@ def duplicate_keys(df: DataFrame, key: str, row_id: str, keep: str = "all") -> D
     elif keep != "all":
         raise ValueError(f"unknown keep mode {keep!r}")
     return out.select(row_id, key, "copies", "first_id")
-
-
-def missing_flag(df: DataFrame, name: str):
-    return missing(df, name)

@@ -43,10 +43,6 @@ def cast_columns(df: DataFrame, names: Sequence[str], dtype: str) -> DataFrame:
     return df.withColumns({n: col(n).cast(dtype) for n in names if n in df.columns})
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[col(n) for n in names])
-
-
 def duplicate_key_count(df: DataFrame, key: str) -> int:
     """Number of key values held by more than one row (0 for a proper row identity).
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewright.functions.missing import clean, clean_double, col, count_present, missing, missing_count_row
 from tablewright.operators.columns import numeric_columns, string_columns
@@ -114,15 +113,6 @@ def _edges(a: float, b: float, bins: int) -> list[float]:
     return [a + i * ((b - a) / bins) for i in range(bins + 1)]
 
 
-def right_closed_edges(a: float, b: float, bins: int = 10) -> list[float]:
-    """Equal-width edges; a constant column is widened by 0.1% of its value each way
-    (0.001 at zero)."""
-    if a == b:
-        d = 0.001 * abs(a) if a != 0 else 0.001
-        a, b = a - d, b + d
-    return _edges(a, b, bins)
-
-
 def left_closed_edges(a: float, b: float, bins: int = 5) -> list[float]:
     """Equal-width edges; a constant column is widened by 0.5 each way."""
     if a == b:
@@ -130,24 +120,11 @@ def left_closed_edges(a: float, b: float, bins: int = 5) -> list[float]:
     return _edges(a, b, bins)
 
 
-def right_closed_bin(v, edges: Sequence[float]):
-    """1 plus the number of interior edges strictly below v (the minimum is in bin 1)."""
-    return F.lit(1) + sum((F.when(v > F.lit(e), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
-
-
 def left_closed_bin(v, edges: Sequence[float]):
     """1 plus the number of interior edges at or below v (the maximum is in the last bin)."""
     return F.lit(1) + sum((F.when(v >= F.lit(e), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
 
 
-def _bin_grid(df: DataFrame, edges_by_col: dict[str, list[float]]) -> DataFrame:
-    rows = []
-    for i, (c, edges) in enumerate(edges_by_col.items()):
-        for b in range(1, len(edges)):
-            rows.append((i, c, b, float(edges[b - 1]), float(edges[b])))
-    return _small_frame(df, rows, "__pos int, column string, bin int, lo double, hi double")
-
-
 def binned_counts(df: DataFrame, columns: Sequence[str], bins: int = 10, closed: str = "right") -> DataFrame:
     """(column, bin, lo, hi, count) over equal-width bins per column, empty bins included.
 
@@ -229,7 +206,3 @@ def profile(df: DataFrame, key: str | None = None, bins: int = 10) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*[F.col(f.split()[0]) for f in schema.split(", ")])
-
-
-def _schema_is_numeric(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)

@@ -46,11 +46,6 @@ def in_year(c: Column, year: int) -> Column:
     return (c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1)))
 
 
-def filter_in(df: DataFrame, name: str, values: Sequence) -> DataFrame:
-    """Rows whose value is exactly one of ``values`` (case and spaces matter)."""
-    return df.where(col(name).isin(list(values)))
-
-
 def filter_like(df: DataFrame, name: str, pattern: str) -> DataFrame:
     """Rows whose text matches a SQL LIKE pattern (case-sensitive; ``%`` and ``_`` wildcards)."""
     return df.where(col(name).like(pattern))

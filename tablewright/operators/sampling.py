@@ -110,10 +110,10 @@ def add_positions(df: DataFrame, order: Sequence[Column], name: str = "position"
     counts = sorted((r["__pid"], r["count"]) for r in indexed.groupBy("__pid").count().collect())
     offsets, run = [], 0
     for pid, c in counts:
-        offsets += [F.lit(pid), F.lit(run)]
+        offsets += [run] * (pid + 1 - len(offsets))  # partitions without rows take no place
         run += c
     if not offsets:
         return fixed.withColumn(name, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.create_map(*offsets), F.col("__pid"))
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("__pid") + 1)
     local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     return indexed.withColumn(name, (offset + local + 1).cast("bigint")).drop("__pid", "__mono")

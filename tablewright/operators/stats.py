@@ -22,30 +22,27 @@ from tablewright.operators.quantiles import exact_quantiles, join_per_group
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(x, y, n, r) for every ordered pair, diagonal included, on pairwise-complete rows.
 
-    One aggregate computes n, Sxy, Sxx and Syy for each unordered pair; r is null
-    when n < 2 or a variance is 0 (never an error under ANSI mode) and is clamped
-    to [-1, 1] against rounding.
+    Each row is dealt into its unordered pairs, whose n, Sxy, Sxx and Syy are summed
+    up before the shuffle; r is null when n < 2 or a variance is 0 (never an error
+    under ANSI mode) and is clamped to [-1, 1] against rounding.
     """
     cols = list(columns)
-    vals = {c: clean_double(df, c) for c in cols}
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = vals[a], vals[b]
-            aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                     F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-            pairs.append((i, j))
-    one = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n = F.coalesce(F.col(f"n_{i}_{j}"), F.lit(0)).cast("bigint")
-        r = F.try_divide(F.col(f"sxy_{i}_{j}"), F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}")))
-        r = F.when((n >= 2) & (F.col(f"sxx_{i}_{j}") > 0) & (F.col(f"syy_{i}_{j}") > 0), clamp(r, -1.0, 1.0))
-        structs.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), n.alias("n"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"), n.alias("n"), r.alias("r")))
-    return one.select(F.inline(F.array(*structs)))
+    vals = [clean_double(df, c) for c in cols]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    dealt = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("pair"), vals[i].alias("x"), vals[j].alias("y")) for k, (i, j) in enumerate(pairs)])))
+    sums = dealt.groupBy("pair").agg(F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                     F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    # One row even for an empty table, so every pair is returned.
+    by_pair = sums.agg(F.map_from_entries(F.collect_list(
+        F.struct("pair", F.struct("n", "sxy", "sxx", "syy")))).alias("sums"))
+    ordered = [F.struct(F.lit(cols[a]).alias("x"), F.lit(cols[b]).alias("y"), F.lit(k).alias("pair"))
+               for k, (i, j) in enumerate(pairs) for a, b in dict.fromkeys([(i, j), (j, i)])]
+    held = by_pair.select("sums", F.inline(F.array(*ordered))).select("x", "y", F.col("sums")[F.col("pair")].alias("s"))
+    n = F.coalesce("s.n", F.lit(0)).cast("bigint")
+    r = F.try_divide(F.col("s.sxy"), F.sqrt(F.col("s.sxx") * F.col("s.syy")))
+    r = F.when((n >= 2) & (F.col("s.sxx") > 0) & (F.col("s.syy") > 0), clamp(r, -1.0, 1.0))
+    return held.select("x", "y", n.alias("n"), r.alias("r"))
 
 
 def pearson_by_group(df: DataFrame, x: str, y: str, group: str, alpha: float = 0.05) -> DataFrame:

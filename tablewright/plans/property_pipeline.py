@@ -8,7 +8,7 @@ aggregates, one number per column or per hash bucket.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -73,18 +73,30 @@ def engineer(df: DataFrame) -> DataFrame:
     return out
 
 
-@dataclass
 class PropertyDataset:
     """The prepared table, its splits and their scaled copies.
 
     ``full`` is the deduplicated table (rows with nulls kept); ``split`` holds the
     complete rows with a ``split`` column; ``scaled`` is ``split`` with numeric
-    columns other than the key and target min-max scaled on the training rows.
+    columns other than the key and target min-max scaled on the training rows. The
+    splits and the scaler are made when first asked for.
     """
-    full: DataFrame
-    split: DataFrame
-    scaled: DataFrame
-    scaler: object
+
+    def __init__(self, full: DataFrame, seed: int = cfg.SEED):
+        self.full, self.seed = full, seed
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return three_way_split(cleaning.complete_cases(self.full), KEY, self.seed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def scaler(self):
+        numeric = numeric_columns(self.split, exclude=[KEY, TARGET])
+        return fit_minmax(self.split.where(F.col("split") == "train"), numeric)
+
+    @cached_property
+    def scaled(self) -> DataFrame:
+        return self.scaler.apply(self.split)
 
     def part(self, name: str, scaled: bool = False) -> DataFrame:
         src = self.scaled if scaled else self.split
@@ -96,7 +108,8 @@ class PropertyDataset:
     def release(self) -> None:
         """Drop the cached copies of the deduplicated and split tables."""
         self.full.unpersist()
-        self.split.unpersist()
+        if "split" in self.__dict__:
+            self.split.unpersist()
 
 
 def prepare(handled: DataFrame, seed: int = cfg.SEED) -> PropertyDataset:
@@ -108,12 +121,7 @@ def prepare(handled: DataFrame, seed: int = cfg.SEED) -> PropertyDataset:
 def prepare_engineered(eng: DataFrame, seed: int = cfg.SEED) -> PropertyDataset:
     """``prepare`` from already engineered rows."""
     dropped = drop_columns(eng, cfg.PREPARED_DROP)
-    full = cleaning.drop_duplicates(dropped, key=KEY).persist(StorageLevel.MEMORY_AND_DISK)
-    complete = cleaning.complete_cases(full)
-    split = three_way_split(complete, KEY, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    numeric = numeric_columns(split, exclude=[KEY, TARGET])
-    scaler = fit_minmax(split.where(F.col("split") == "train"), numeric)
-    return PropertyDataset(full, split, scaler.apply(split), scaler)
+    return PropertyDataset(cleaning.drop_duplicates(dropped, key=KEY).persist(StorageLevel.MEMORY_AND_DISK), seed)
 
 
 def fill_property_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.functions.missing import clean, col
 from tablewright.operators import clean as cleaning
 from tablewright.operators import profile as prof
 from tablewright.operators.chartdata import histogram as histogram_op
-from tablewright.operators.columns import numeric_columns
 from tablewright.operators.features import add_ratios, fit_quantile_buckets
 from tablewright.operators.quantiles import approx_quantiles, exact_quantiles
 from tablewright.operators.relational import lookup_enrich
@@ -174,14 +172,6 @@ def sort_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_positions(df, order, "position")
 
 
-def numeric_property_columns(df: DataFrame) -> list[str]:
-    return numeric_columns(df, exclude=[KEY])
-
-
-def first_value(c):
-    return F.first(c, ignorenulls=True)
-
-
 def read_properties_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """Property records from headed CSV files, read with the declared schema (no inference)."""
     from tablewright.sources.csv import read_csv

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.clean import remove_outliers
 from tablewright.operators.sampling import three_way_split
+from tablewright.operators.stats import corr_matrix
 from tablewright.plans import acquisition, property_exploration, property_pipeline, shoppers
 
 
@@ -81,3 +82,22 @@ def test_exploration_holds_tests_and_figures(spark, folder):
     assert found.loc[found["test"] == "correlation", "statistic"].dropna().between(-1, 1).all()
     by_test = found.groupby("test")["n"].max()
     assert by_test["mean"] >= by_test["trend"] > 0
+
+
+def test_prepared_properties_are_split_whole_and_scaled_on_training_rows(spark, sf001):
+    dataset = property_pipeline.wrangle_property_dataset(spark, sf001)
+    complete = dataset.full.dropna()
+    parts = {name: dataset.part(name) for name in ("train", "validate", "test")}
+    assert sum(p.count() for p in parts.values()) == complete.count() > 0
+    train = dataset.part("train", scaled=True).toPandas()[["area", "age"]]
+    assert (train.min() == 0).all() and (train.max() == 1).all()
+    dataset.release()
+
+
+def test_correlations_of_missing_constant_and_no_rows(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, None, 5.0), (float("nan"), 1.0, 5.0)],
+                                 "a double, b double, c double")
+    found = {(r.x, r.y): (r.n, r.r) for r in corr_matrix(rows, ["a", "b", "c"]).collect()}
+    assert len(found) == 9 and found["a", "b"] == found["b", "a"] == (2, pytest.approx(1.0))
+    assert found["a", "a"] == (3, pytest.approx(1.0)) and found["a", "c"] == (3, None)
+    assert {(r.n, r.r) for r in corr_matrix(rows.limit(0), ["a", "b"]).collect()} == {(0, None)}
