@@ -10,6 +10,8 @@ adds nearly all of its bytes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -25,7 +27,9 @@ KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = re.compile(
     rb"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|credential|bearer|private[_-]?key|access[_-]?key"
-    rb"|auth[_-]?key|signature)[^\n]{0,40}?(?<![A-Za-z0-9+/_.=-])(?=([A-Za-z0-9+/_.=-]{12,}))")
+    rb"|auth[_-]?key|signature)")
+LONG = re.compile(rb"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
+REACH = 40
 AROUND = 400
 NOVEL = 0.7
 
@@ -55,20 +59,43 @@ class Novelty:
         return (len(self.compressor.compress(before + after + candidate)) - without) / len(candidate)
 
 
+def _novel(data: bytes, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int]]:
+    """The strings close after a sensitive word that do not compress, without those that overlap ``known`` secrets.
+
+    Every string within reach is weighed, whatever stands before it. Secrets
+    extend the reach, so that all keys of a list are found.
+    """
+    words = [m.span() for m in SENSITIVE.finditer(data)]
+    if not words:
+        return []
+    taken = sorted((a, b) for a, _, b in known)
+    ends = list(accumulate((b for _, b in taken), max))
+    out, edge, w = [], -len(data) - REACH, 0
+    for m in LONG.finditer(data):
+        a, b = m.span()
+        while w < len(words) and words[w][1] <= a:
+            edge = max(edge, words[w][1])
+            w += 1
+        if a - edge > REACH or b"\n" in data[edge:a]:
+            continue
+        before = bisect_left(taken, (b,))
+        if before and ends[before - 1] > a:
+            edge = b
+            continue
+        mixed = re.search(rb"[0-9]", m[0]) and re.search(rb"[A-Za-z]", m[0])
+        if mixed and novelty.share(data[max(0, a - AROUND):a], m[0], data[b:b + AROUND]) >= NOVEL:
+            out.append((a, b))
+            edge = b
+    return out
+
+
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret in the text, in code points, by start and kind."""
     data = text.encode()
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(data) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(data) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(data)]
-    for m in SENSITIVE.finditer(data):
-        a, b = m.span(1)
-        if any(s < b and a < e for s, _, e in found):
-            continue
-        candidate = m[1]
-        mixed = re.search(rb"[0-9]", candidate) and re.search(rb"[A-Za-z]", candidate)
-        if mixed and novelty.share(data[max(0, a - AROUND):a], candidate, data[b:b + AROUND]) >= NOVEL:
-            found.append((a, 3, b))
+    found += [(a, 3, b) for a, b in _novel(data, found, novelty)]
     if not found or text.isascii():
         return [(a, KINDS[k], b) for a, k, b in sorted(found)]
     # Count code points up to each end, going through the text once.
