@@ -1,6 +1,6 @@
 """Passwords, keys and tokens in texts: fixed patterns, and strings that do not compress.
 
-Next to the patterns, every longer string that stands close after a word such as
+Next to the patterns, every longer string that stands close to a word such as
 "secret" or "credential" is weighed: how many bytes it adds when it is compressed
 after its surroundings by a compressor primed with a dictionary of common
 identifiers. Names and phrases repeat what stands there already; a random string
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 from itertools import accumulate
 
 import zstandard
@@ -26,10 +27,16 @@ HEX = re.compile(rb"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = re.compile(
-    rb"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|credential|bearer|private[_-]?key|access[_-]?key"
-    rb"|auth[_-]?key|signature)")
+    rb"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[\x20_-]?key|credential|bearer|private[\x20_-]?key"
+    rb"|access[\x20_-]?key|auth[\x20_-]?key|signature)")
 LONG = re.compile(rb"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
-REACH = 40
+VALUE = re.compile(rb"[A-Za-z0-9+/_.-]{12,}=*")
+REACH = 100
+# A private key from its first line to its last, or as far as its lines go if the text ends before.
+PEM = re.compile(
+    rb"-----BEGIN [A-Z0-9\x20]*PRIVATE KEY[A-Z\x20]*-----"
+    rb"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z0-9\x20]*-----"
+    rb"|(?:\s*\n[A-Za-z-]+:[^\n]*)*(?:(?:\s|\\[nr])+(?:[A-Za-z0-9+/=]{16,}|[A-Za-z0-9+/=]+\s*\Z))*)")
 AROUND = 400
 NOVEL = 0.7
 
@@ -59,34 +66,50 @@ class Novelty:
         return (len(self.compressor.compress(before + after + candidate)) - without) / len(candidate)
 
 
+def _reached(words: list[tuple[int, int]], strings: list[tuple[int, int]], secret: Callable[[int, int], bool]) -> None:
+    """Calls ``secret`` for each string that starts within REACH after a word, or after a string it was true for."""
+    edge, w = None, 0
+    for a, b in strings:
+        while w < len(words) and words[w][0] < b:
+            edge = words[w][1] if edge is None else max(edge, words[w][1])
+            w += 1
+        if edge is not None and a - edge <= REACH and secret(a, b):
+            edge = max(edge, b)
+
+
 def _novel(data: bytes, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int]]:
-    """The strings close after a sensitive word that do not compress, without those that overlap ``known`` secrets.
+    """The strings close to a sensitive word that do not compress, without those that overlap ``known`` secrets.
 
-    Every string within reach is weighed, whatever stands before it. Secrets
-    extend the reach, so that all keys of a list are found.
+    Every string within reach is weighed, before and after the word and across
+    lines, whatever stands between. Secrets extend the reach, so that all keys
+    of a list are found.
     """
     words = [m.span() for m in SENSITIVE.finditer(data)]
     if not words:
         return []
     taken = sorted((a, b) for a, _, b in known)
     ends = list(accumulate((b for _, b in taken), max))
-    out, edge, w = [], -len(data) - REACH, 0
-    for m in LONG.finditer(data):
-        a, b = m.span()
-        while w < len(words) and words[w][1] <= a:
-            edge = max(edge, words[w][1])
-            w += 1
-        if a - edge > REACH or b"\n" in data[edge:a]:
-            continue
+    weighed = {}
+
+    def novel(a: int, b: int) -> bool:
+        mixed = re.search(rb"[0-9]", data[a:b]) and re.search(rb"[A-Za-z]", data[a:b])
+        return bool(mixed) and novelty.share(data[max(0, a - AROUND):a], data[a:b], data[b:b + AROUND]) >= NOVEL
+
+    def secret(a: int, b: int) -> bool:
         before = bisect_left(taken, (b,))
         if before and ends[before - 1] > a:
-            edge = b
-            continue
-        mixed = re.search(rb"[0-9]", m[0]) and re.search(rb"[A-Za-z]", m[0])
-        if mixed and novelty.share(data[max(0, a - AROUND):a], m[0], data[b:b + AROUND]) >= NOVEL:
-            out.append((a, b))
-            edge = b
-    return out
+            return True
+        if (a, b) not in weighed:
+            # A name and its value, as in name=value, may only be novel in part.
+            parts = [m.span() for m in VALUE.finditer(data, a, b)]
+            weighed[a, b] = [(a, b)] if novel(a, b) else [p for p in parts if p != (a, b) and novel(*p)]
+        return bool(weighed[a, b])
+
+    strings = [m.span() for m in LONG.finditer(data)]
+    _reached(words, strings, secret)
+    # The same from the end of the text to its start.
+    _reached([(-b, -a) for a, b in reversed(words)], [(-b, -a) for a, b in reversed(strings)], lambda a, b: secret(-b, -a))
+    return [span for spans in weighed.values() for span in spans]
 
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, str, int]]:
@@ -95,6 +118,7 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, str, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(data) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(data) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(data)]
+    found += [(m.start(), 3, m.end()) for m in PEM.finditer(data)]
     found += [(a, 3, b) for a, b in _novel(data, found, novelty)]
     if not found or text.isascii():
         return [(a, KINDS[k], b) for a, k, b in sorted(found)]
