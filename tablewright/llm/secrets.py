@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.texts import map_texts
+from tablewright.llm.words import WORDS
 
 # Patterns run over UTF-8 bytes, where letter case means ASCII letters only.
 ASSIGN = re.compile(rb"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
@@ -52,18 +53,45 @@ IDENTIFIERS = (
 ).encode()
 
 
+# Sentences in several languages, from which the compressor learns how common each letter is.
+LETTERS = (
+    "Quick brown foxes jump over lazy dogs while judges vow to pack my box with five dozen jugs of cider; sunlight glowed "
+    "through heavy morning fog near an old harbor, and sailors hauled wet ropes aboard before tea. Vielen Dank, mein Herr; "
+    "nous avons mangé du pain hier soir; los niños juegan al fútbol. "
+).encode()
+
+
+def _primed(known: bytes, **settings) -> zstandard.ZstdCompressor:
+    how = zstandard.ZstdCompressionParameters.from_level(12, write_content_size=False, write_checksum=False,
+                                                         write_dict_id=False, **settings)
+    dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=how)
+    return zstandard.ZstdCompressor(compression_params=how, dict_data=dictionary)
+
+
+def _fold(text: bytes) -> bytes:
+    """Words look the same in any case and name: runs of capitals become a mark and small letters, and joints spaces."""
+    return re.sub(rb"[A-Z]+", lambda m: b"^" + m[0].lower(), re.sub(rb"[/_.=-]", b" ", text))
+
+
 class Novelty:
-    """How much of a string is new to a compressor that has seen its surroundings."""
+    """How much of a string is new to a compressor that has seen its surroundings.
+
+    A string without digits may be an ordinary word that the surroundings lack,
+    so it is held against common words and the usual shares of letters too.
+    """
 
-    def __init__(self, identifiers: bytes = IDENTIFIERS):
-        primed = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=12, dict_data=primed, write_content_size=False,
-                                                   write_checksum=False, write_dict_id=False)
+    def __init__(self, identifiers: bytes = IDENTIFIERS, words: bytes = WORDS.encode()):
+        self.identifiers = _primed(identifiers)
+        self.words = _primed(_fold(words.replace(b"\n", b" ") + identifiers), strategy=zstandard.STRATEGY_BTULTRA2,
+                             min_match=3, window_log=17, chain_log=16, hash_log=16, search_log=6, target_length=256)
 
     def share(self, before: bytes, candidate: bytes, after: bytes) -> float:
         """Compressed bytes that the candidate adds, for each of its own."""
-        without = len(self.compressor.compress(before + after))
-        return (len(self.compressor.compress(before + after + candidate)) - without) / len(candidate)
+        compressor, around, new = self.identifiers, before + after, candidate
+        if not re.search(rb"[0-9]", candidate):
+            compressor, around, new = self.words, _fold(LETTERS + around), _fold(candidate)
+        return (len(compressor.compress(around + new)) - len(compressor.compress(around))) / len(candidate)
 
 
 def _reached(words: list[tuple[int, int]], strings: list[tuple[int, int]], secret: Callable[[int, int], bool]) -> None:
@@ -92,8 +120,7 @@ def _novel(data: bytes, known: list[tuple[int, int, int]], novelty: Novelty) ->
     weighed = {}
 
     def novel(a: int, b: int) -> bool:
-        mixed = re.search(rb"[0-9]", data[a:b]) and re.search(rb"[A-Za-z]", data[a:b])
-        return bool(mixed) and novelty.share(data[max(0, a - AROUND):a], data[a:b], data[b:b + AROUND]) >= NOVEL
+        return novelty.share(data[max(0, a - AROUND):a], data[a:b], data[b:b + AROUND]) >= NOVEL
 
     def secret(a: int, b: int) -> bool:
         before = bisect_left(taken, (b,))
