@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.shipping import ship_package
-from tablewright.llm.texts import TEXT, byte_slices
+from tablewright.llm.texts import TEXT, byte_slices, number_rows
 from tablewright.session import ensure_checkpoint_dir
 
 MASKS = ("1110111", "11011011", "101101011")
@@ -176,7 +176,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                   item_text: str = "text") -> DataFrame:
-    """The documents that repeat no benchmark item. ``docs`` must be stored, as it is read twice."""
-    placed = docs.withColumn("__row", F.monotonically_increasing_id())
+    """The documents that repeat no benchmark item."""
+    placed = number_rows(docs, "__row")
     leaks = find_leaks(placed, items, "__row", text, item_id, item_text).select("__row").distinct()
     return placed.join(leaks, "__row", "left_anti").select(*docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
 from tablewright.llm.shipping import ship_package
-from tablewright.llm.texts import map_texts
+from tablewright.llm.texts import map_texts, number_rows
 from tablewright.session import ensure_checkpoint_dir
 
 MOST_BITS = 2
@@ -164,11 +164,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, id: str = "doc_id", te
 
 
 def one_of_each(docs: DataFrame, words_each: int = 3, text: str = "text") -> DataFrame:
-    """The documents without near-duplicates: the first row of each group stays.
-
-    ``docs`` must be stored, as it is read twice and rows are told apart by their place.
-    """
-    placed = docs.withColumn("__row", F.monotonically_increasing_id())
+    """The documents without near-duplicates: the first row of each group stays."""
+    placed = number_rows(docs, "__row")
     groups = near_duplicates(placed, words_each, "__row", text)
     later = groups.where(F.col("__row") != F.col("component_id")).select("__row")
     return placed.join(later, "__row", "left_anti").drop("__row").select(*docs.columns)

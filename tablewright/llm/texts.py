@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.llm.shipping import ship_package
+from tablewright.session import shared_dir
 
 TEXT = "__text"
 BATCH_BYTES = 1 << 20
@@ -59,3 +61,13 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], make: Callable[[]
                     names=[*part.schema.names[:n_kept], *names])
 
     return kept.mapInArrow(run, schema)
+
+
+def number_rows(docs: DataFrame, column: str) -> DataFrame:
+    """A stored copy of the table, in the cluster's shared folder, with a distinct number for each row.
+
+    Numbers that are not stored may move to other rows when the table is read again.
+    """
+    folder = shared_dir(docs.sparkSession, "numbered", uuid.uuid4().hex)
+    docs.withColumn(column, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)

@@ -129,3 +129,20 @@ def test_leaks(spark, odd_docs, no_docs):
     assert leaks.find_leaks(no_docs, bench).count() == 0
     assert leaks.find_leaks(odd_docs, bench).count() == 0
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0
+
+
+def test_dropped_rows_stay_the_same_when_the_table_is_split_anew(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40)) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, texts[i]) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(16, "doc_id").write.parquet(str(tmp_path / "docs"))
+    table = spark.read.parquet(str(tmp_path / "docs"))
+    bench = spark.createDataFrame(list(enumerate(texts[:20])), "item_id bigint, text string")
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        single, clean = simhash.one_of_each(table), leaks.without_leaks(table, bench)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        assert sorted(r.text for r in single.collect()) == sorted(texts)
+        assert sorted(r.text for r in clean.collect()) == sorted(texts[20:])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
