@@ -20,8 +20,15 @@ from tablewright.llm.shipping import ship_package
 from tablewright.llm.texts import TEXT, byte_slices, number_rows
 from tablewright.session import ensure_checkpoint_dir
 
-MASKS = ("1110111", "11011011", "101101011")
-LEAST_WORDS = 5
+# The masks for items from a number of words on. Whichever fifth of an item's words was replaced (of 20 words, if it has
+# more), one of its masks still fits somewhere between them.
+MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    7: ("11111", "110111", "111011"),
+    8: ("111111", "1101111", "1111011"),
+    10: ("1110111", "11011011", "101101011", "111111", "110001111", "11100111"),
+    15: ("1110111", "11011011", "101101011", "11000001111"),
+}
 WINDOW = 20
 AGREE = 0.8
 FILTER_BITS = 22
@@ -70,10 +77,8 @@ def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _masks_for(n_words: int) -> tuple[str, ...]:
-    """The masks for an item: a solid one of its own length if it is shorter than the longest mask."""
-    if n_words < LEAST_WORDS:
-        return ()
-    return MASKS if n_words >= max(map(len, MASKS)) else ("1" * n_words,)
+    """The masks for an item, none if it is too short to be looked for."""
+    return MASKS[max(n for n in MASKS if n <= n_words)] if n_words >= min(MASKS) else ()
 
 
 def _item_seeds(items: DataFrame, id: str, text: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -131,6 +132,17 @@ def test_leaks(spark, odd_docs, no_docs):
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_leaks_with_any_fifth_of_the_words_replaced(spark):
+    lengths = [*range(5, 12), 14, 15, 19, 20]
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in lengths}
+    rows = [(n, " ".join("other" if k in gone else w for k, w in enumerate(items[n])))
+            for n in lengths for gone in combinations(range(n), n // 5)]
+    table = spark.createDataFrame([(i, n, text) for i, (n, text) in enumerate(rows)], "doc_id bigint, n bigint, text string")
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id bigint, text string")
+    found = leaks.find_leaks(table, bench)
+    assert Counter(r.item_id for r in found.collect()) == Counter(n for n, _ in rows)
+
+
 def test_dropped_rows_stay_the_same_when_the_table_is_split_anew(spark, tmp_path):
     rng = random.Random(8)
     texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40)) for _ in range(60)]
