@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import leaks, licenses, packing, quality, secrets, shards, simhash, token_counts, token_files, toxicity
+from tablewright.llm import leaks, licenses, manifest, packing, quality, secrets, shards, simhash, token_counts, token_files, toxicity
 from tablewright.session import ensure_checkpoint_dir, shared_dir
 from tablewright.sources.tables import read_table
 
@@ -122,3 +123,23 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document stands in training sequences of at most 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=0)
+
+
+def row_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, and a trial of it.
+
+    For the trial, a third of the rows (by the CRC-32 of their ids) have their
+    capitals A-Z lower-cased. ``folded_root`` follows from the rows as they are then,
+    and ``verified`` tells whether it is still the root.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", manifest.row_digest([*fields, F.col("text")]).alias("leaf"),
+        F.when(changed, manifest.row_digest([*fields, small])).alias("changed"))
+    held = manifest.merkle_manifest(docs, "lang", "doc_id", "leaf", ["changed"])
+    siblings = F.col("siblings")
+    return held.select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest(siblings).alias("proof_sha256"),
+                       manifest.fold(F.coalesce("changed", "leaf"), siblings).alias("folded_root")
+                       ).withColumn("verified", F.col("folded_root") == F.col("root"))
