@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import leaks, licenses, manifest, packing, quality, secrets, shards, simhash, token_counts, token_files, toxicity
+from tablewright.llm import (additive, leaks, licenses, manifest, packing, phrases, quality, secrets, shards, simhash,
+                             token_counts, token_files, toxicity)
 from tablewright.session import ensure_checkpoint_dir, shared_dir
 from tablewright.sources.tables import read_table
 
@@ -125,6 +126,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=0)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose two to four words keep together most."""
+    frequent = phrases.frequent_phrases(read_table(spark, data_dir, "documents"), least=30)
+    return phrases.best_of_each(phrases.collocations(frequent), 2000).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, by a model that three in four labelled documents teach."""
+    ensure_checkpoint_dir(spark)
+    held_out = toxicity.held_out(F.col("doc_id"))
+    shapes = additive.text_shapes(read_table(spark, data_dir, "documents"), ["doc_id"]).checkpoint()
+    model = additive.fit_quality(shapes, read_table(spark, data_dir, "labels").where(~held_out))
+    return additive.score_quality(shapes, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def row_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Merkle manifest of all documents by language, and a trial of it.
 
