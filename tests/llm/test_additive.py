@@ -14,7 +14,7 @@ def test_shape():
     assert held["words"] == 9 and held["bytes_per_word"] == 25 / 9 and held["capitals"] == 1 / 10
     assert held["symbols"] == 2 / 9 and held["bars"] == held["marks"] == held["stutters"] == 1 / 9
     assert held["distinct_words"] == 6 / 9 and held["most_common_word"] == 2 / 9
-    assert held["repeated_lines"] == 1 / 3 and held["words_per_line"] == 3 and held["digits"] == 2 / 25
+    assert held["repeated_lines"] == pytest.approx(1 / 3) and held["words_per_line"] == 3 and held["digits"] == 2 / 25
     assert additive.shape(None) == additive.shape("") == additive.shape(" \n") == [0.0] * len(additive.MEASURES)
 
 
