@@ -23,7 +23,9 @@ _PIECE = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _SAFE_CUT = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 
 BLOCK_CHARS = 1 << 20
+# Chunks that a task remembers, and how long they may be: words without spaces between them hardly repeat.
 MOST_CHUNKS = 600_000
+LONGEST_CHUNK = 48
 
 
 def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
@@ -60,8 +62,9 @@ class _Known(dict):
         self.word_prefix = owner.as_word(prefix + "a")[:-1]
 
     def __missing__(self, chunk: str):
-        if _latin(chunk):
-            word = chunk.lower() if self.owner.lower else chunk
+        word = chunk.lower() if self.owner.lower else chunk
+        # "\u0130" becomes a letter and a combining dot, which the tokenizer may part.
+        if _latin(chunk) and word.isalpha():
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(_SHOWN)
             value = self.owner.value([t.id for t in self.owner.model.tokenize(self.word_prefix + word)])
@@ -70,7 +73,7 @@ class _Known(dict):
         else:
             value = self.owner.value(
                 self.owner.tokenizer.encode(self.prefix + chunk, add_special_tokens=False).ids)
-        if len(self) < MOST_CHUNKS:
+        if len(self) < MOST_CHUNKS and len(chunk) <= LONGEST_CHUNK:
             self[chunk] = value
         return value
 
@@ -112,7 +115,7 @@ class ChunkEncoder:
             for table, chunks in self.cut(text):
                 new[table.prefix].update(chunks)
         for table in (self.bare, self.spaced):
-            todo = [c for c in new[table.prefix] if c not in table and not c.isalpha()]
+            todo = [c for c in new[table.prefix] if len(c) <= LONGEST_CHUNK and c not in table and not c.isalpha()]
             for i in range(0, min(len(todo), MOST_CHUNKS - len(table)), most):
                 part = todo[i:i + most]
                 made = self.tokenizer.encode_batch([table.prefix + c for c in part], add_special_tokens=False)

@@ -28,8 +28,8 @@ def risk_controlled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality signals of every document and whether it is kept.
 
     ``base_failed`` marks texts of fewer than 20 words or with over 30% of them in
-    repeated runs. The others are judged by cutoffs, per language, that reject at
-    most 1% of good documents with 95% confidence; ``rejected_by`` names the rules.
+    repeated runs. The others are judged by rules that together reject at most 1% of the
+    good documents of each language, with 95% confidence; ``rejected_by`` names them.
     """
     ensure_checkpoint_dir(spark)
     held = quality.text_signals(read_table(spark, data_dir, "documents"), ["doc_id", "lang"]).checkpoint()
@@ -37,7 +37,8 @@ def risk_controlled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held = held.withColumn("base_failed", base)
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labels = labels.where(F.col("quality").isNotNull())
-    cutoffs = quality.controlled_cutoffs(held.where(~base).join(labels, "doc_id"), "lang", F.col("quality") == 1)
+    cutoffs = quality.controlled_cutoffs(held.where(~base).join(labels, "doc_id"), "lang", F.col("doc_id"),
+                                         F.col("quality") == 1)
     judged = quality.apply_cutoffs(held, cutoffs.checkpoint(), "lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")

@@ -48,10 +48,15 @@ TEMPLATES = {
     "mit": "Released under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files, to deal in the Software without restriction",
+    "mpl-notice": "Licensed under the Mozilla Public License, Version 2.0",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+# Words that tell a statement from others like it; without them a block doesn't match.
+NAMES = {"apache": "apache", "cc-by": "creative attribution", "cc-by-nc": "nc", "gpl-notice": "gnu general", "mit": "mit license",
+         "mpl": "mozilla", "mpl-notice": "mozilla"}
+
 THRESHOLD = 0.8
 
 
@@ -60,9 +65,11 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Matcher:
-    """Finds the blocks that contain enough of a template's words."""
+    """Finds the blocks that contain enough of a template's words, and all of its names."""
 
-    def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], threshold: float):
+    def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], threshold: float,
+                 names: Mapping[str, str] = NAMES):
+        self.names = {label: frozenset(words_of(text)) for label, text in names.items()}
         self.sets: list[tuple[str, frozenset[bytes], int, int]] = []
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for label, text in sorted(templates.items()):
@@ -90,8 +97,9 @@ class Matcher:
             first, end = block * half, min((block + 2) * half, len(words))
             if len(tokens) - place < need or end - first < need:
                 continue
-            shared = len(tokens.intersection(words[first:end]))
-            if shared >= need:
+            held = tokens.intersection(words[first:end])
+            shared = len(held)
+            if shared >= need and self.names.get(label, held) <= held:
                 found.append((label, first, end, shared / len(tokens)))
         return found
 
@@ -118,20 +126,23 @@ def word_frequencies(docs: DataFrame, vocabulary: frozenset[bytes], text: str =
 
 
 def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templates: Mapping[str, str] = TEMPLATES,
-                  phrases: Mapping[str, str] = PHRASES, threshold: float = THRESHOLD) -> DataFrame:
+                  phrases: Mapping[str, str] = PHRASES, threshold: float = THRESHOLD,
+                  names: Mapping[str, str] = NAMES) -> DataFrame:
     """(id, n_words, phrases, blocks) of every document.
 
     ``phrases`` lists (first, last, label) of each phrase found, in words from 0;
     ``blocks`` lists (label, first, end, share) of each block of words that contains
-    at least ``threshold`` of a template's distinct words. Null and empty texts
-    have neither. The driver gets one count for each word of the templates.
+    at least ``threshold`` of a template's distinct words, and all those that
+    ``names`` lists for it. Null and empty texts have neither, repeated rows are
+    scanned one by one, and an empty table gives an empty one. The driver gets one
+    count for each word of the templates.
     """
     vocabulary = frozenset(w for t in templates.values() for w in words_of(t))
     frequency = word_frequencies(docs, vocabulary, text)
     split = {tuple(words_of(p)): label for p, label in phrases.items()}
 
     def make():
-        matcher = Matcher(templates, frequency, threshold)
+        matcher = Matcher(templates, frequency, threshold, names)
 
         def scan(texts):
             out = {"n_words": [], "phrases": [], "blocks": []}

@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
 A rule rejects documents in which a signal, such as the share of symbols, is
-above a cutoff. For each stratum (a language, a source) and each possible
-cutoff, documents labelled good show how often the rule would be wrong. A cutoff
-is only used if the exact binomial bound on that rate stays below the limit,
-with the chance of error divided by the number of tests made. So all cutoffs
-hold at once with the stated confidence, and a stratum with too few labels
+above a cutoff. For each stratum (a language, a source), documents labelled good
+show how often the rules would be wrong together. Rules are only used as long as
+the exact binomial bound on that rate stays below the limit, with the chance of
+error divided by the number of strata. So the limit holds for the verdict, in all
+strata at once, with the stated confidence, and a stratum with too few labels
 rejects nothing.
 """
 
@@ -79,7 +79,10 @@ def signals(text: str | None) -> tuple[int, ...]:
 
 
 def text_signals(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """The ``keep`` columns with the signals of each whole text; null and empty texts have zeros."""
+    """The ``keep`` columns with the signals of each whole text; null and empty texts have zeros.
+
+    Repeated rows are measured one by one, and an empty table gives an empty one.
+    """
     return map_texts(docs, text, keep, lambda: lambda texts: dict(zip(SIGNALS, zip(*map(signals, texts)))),
                      ", ".join(f"{n} bigint" for n in SIGNALS))
 
@@ -111,32 +114,45 @@ CUTOFFS = {
 }
 
 
-def controlled_cutoffs(labelled: DataFrame, stratum: str, good: Column, limit: float = 0.01,
+def controlled_cutoffs(labelled: DataFrame, stratum: str, id: Column, good: Column, limit: float = 0.01,
                        error: float = 0.05) -> DataFrame:
-    """(stratum, rule, cutoff, n, rejected, caught): the best cutoff of each rule that holds in each stratum.
-
-    ``labelled`` has the signals; ``good`` tells good documents from junk. A cutoff
-    holds if, were the true rate of rejected good documents at ``limit`` or above,
-    seeing as few as were seen would have a chance of at most ``error`` divided by
-    the number of tests in all strata. Of those, the one that catches most junk is
-    used, the loosest on a tie; it must catch more junk than it rejects good
-    documents. Null is a stratum of its own. Rules without such a cutoff are left out.
+    """(stratum, rule, cutoff, n, rejected): the rules to use in each stratum.
+
+    ``labelled`` has the signals, ``id`` tells documents apart and ``good`` tells good
+    ones from junk. Half of the documents, by a hash of ``id``, choose for each rule the
+    cutoff that catches most junk while it rejects few good documents, and line up the
+    rules by what they catch. The other half tests the line: a rule is used if, were the
+    true rate of good documents that it or a rule before it rejects at ``limit`` or
+    above, seeing as few of them as were seen (``rejected`` of ``n``) would have a chance
+    of at most ``error`` divided by the number of strata. The line ends at the first rule
+    that fails, so no rule adds to the chance of error. Null is a stratum of its own.
     """
+    rows = labelled.select("*", good.cast("int").alias("__good"), (F.xxhash64(id, F.lit("half")) % 2 == 0).alias("__chooses"))
     tests = [F.struct(F.lit(rule).alias("rule"), F.lit(c).cast("double").alias("cutoff"),
                       (RULES[rule]() > c).cast("int").alias("rejects")) for rule in RULES for c in CUTOFFS[rule]]
-    counts = (labelled.select(stratum, good.cast("int").alias("__good"), F.inline(F.array(*tests)))
-              .groupBy(stratum, "rule", "cutoff")
+    counts = (rows.where("__chooses").select(stratum, "__good", F.inline(F.array(*tests))).groupBy(stratum, "rule", "cutoff")
               .agg(F.sum("__good").alias("n"), F.sum(F.col("rejects") * F.col("__good")).alias("rejected"),
                    F.sum(F.col("rejects") * (1 - F.col("__good"))).alias("caught")))
+    best = (counts.where((F.col("rejected") <= F.col("n") * (limit / 4)) & (F.col("caught") > F.col("rejected")))
+            .groupBy(stratum, "rule").agg(F.max(F.struct("caught", "cutoff")).alias("best")))
+    lines = best.groupBy(F.col(stratum).alias("__stratum")).agg(F.sort_array(F.collect_list(
+        F.struct((-F.col("best.caught")).alias("order"), "rule", "best.cutoff"))).alias("line"))
+
+    values = F.create_map(*[x for rule in RULES for x in (F.lit(rule), RULES[rule]().cast("double"))])
+    breaks = F.transform("line", lambda r: F.coalesce(F.col("__values")[r["rule"]] > r["cutoff"], F.lit(False)))
+    tested = (rows.where("NOT __chooses").withColumn("__values", values)
+              .join(lines, F.col(stratum).eqNullSafe(F.col("__stratum")))
+              .select(stratum, "__good", F.array_position(breaks, True).alias("first"), F.posexplode("line").alias("at", "r"))
+              .groupBy(stratum, "at", "r.rule", "r.cutoff")
+              .agg(F.sum("__good").alias("n"),
+                   F.sum(F.when(F.col("first").between(1, F.col("at") + 1), F.col("__good")).otherwise(0)).alias("rejected")))
     strata = labelled.select(F.count_distinct(F.coalesce(F.xxhash64(stratum), F.lit(0)))).first()[0]
     # P(at most k of n at rate p) is a beta tail, here asked for as the F tail with the same value.
     k, n = F.col("rejected"), F.col("n")
     ratio = F.lit(limit / (1 - limit)) * (n - k) / (k + 1)
     chance = F.when(k < n, f_upper_p(ratio, 2 * (k + 1), 2 * (n - k))).otherwise(F.lit(1.0))
-    return (counts.withColumn("chance", chance).where(F.col("chance") <= error / (len(tests) * max(1, strata)))
-            .where("caught > rejected").groupBy(stratum, "rule")
-            .agg(F.max(F.struct("caught", "cutoff", "n", "rejected")).alias("best"))
-            .select(stratum, "rule", "best.cutoff", "best.n", "best.rejected", "best.caught"))
+    return (tested.withColumn("chance", chance).where(F.col("chance") <= error / max(1, strata))
+            .select(stratum, "rule", "cutoff", "n", "rejected"))
 
 
 def apply_cutoffs(docs: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:

@@ -33,6 +33,10 @@ SENSITIVE = re.compile(
 LONG = re.compile(rb"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
 VALUE = re.compile(rb"[A-Za-z0-9+/_.-]{12,}=*")
 REACH = 100
+# Dates, amounts and telephone numbers, and addresses of pages; of those only long parts may be secrets.
+NUMBERS = re.compile(rb"\+?[0-9]{1,9}(?:[-./=T][0-9]{1,9})+[TZ]?")
+LINK = re.compile(rb"(?:[A-Za-z][A-Za-z0-9-]*\.)+[A-Za-z]{2,10}(?:/[A-Za-z0-9+_.=-]*)+|(?:/[a-z][a-z0-9_.-]*){2,}/?")
+LONG_PART = re.compile(rb"[A-Za-z0-9+_=-]{12,}")
 # A private key from its first line to its last, or as far as its lines go if the text ends before.
 PEM = re.compile(
     rb"-----BEGIN [A-Z0-9\x20]*PRIVATE KEY[A-Z\x20]*-----"
@@ -127,9 +131,11 @@ def _novel(data: bytes, known: list[tuple[int, int, int]], novelty: Novelty) ->
         if before and ends[before - 1] > a:
             return True
         if (a, b) not in weighed:
+            plain, link = NUMBERS.fullmatch(data, a, b), LINK.fullmatch(data, a, b)
             # A name and its value, as in name=value, may only be novel in part.
-            parts = [m.span() for m in VALUE.finditer(data, a, b)]
-            weighed[a, b] = [(a, b)] if novel(a, b) else [p for p in parts if p != (a, b) and novel(*p)]
+            parts = [] if plain else [m.span() for m in (LONG_PART if link else VALUE).finditer(data, a, b)]
+            whole = not plain and not link and novel(a, b)
+            weighed[a, b] = [(a, b)] if whole else [p for p in parts if p != (a, b) and novel(*p)]
         return bool(weighed[a, b])
 
     strings = [m.span() for m in LONG.finditer(data)]

@@ -1,11 +1,13 @@
 """Toxicity of documents by a weighted finite-state grammar over their clauses.
 
-Each word is an insult, a threat, a target ("you"), a negation, a word of
-reporting ("said") or none of these. Three small transducers read a clause from
+Each word is an insult, a threat, a person ("they", "them", "you"), a negation, a
+word of reporting ("said") or none of these. Small transducers read a clause from
 left to right: one marks what a negation denies, one what is only reported, and
-one what is aimed at somebody. Composed, they are one machine that turns each
-insult and threat into a finding such as "aimed insult" or "denied insult". A
-document's score follows from how often each finding occurs, with weights
+others what is aimed at somebody named before. Composed, they are one machine,
+and what it writes is read backwards by a second one, for somebody named after. So
+each insult and threat becomes a finding such as "aimed insult" or "denied
+insult". A threat is aimed at its object: "I will kill you" is, "you kill time" is
+not. A document's score follows from how often each finding occurs, with weights
 learned from labelled documents, as are insults that the word lists lack.
 """
 
@@ -29,7 +31,11 @@ WORDS = {
     "insult": "idiot idiots moron morons stupid dumb loser losers scum trash pathetic worthless disgusting clown "
               "dummkopf abschaum dumm wertlos imbécile crétin débile minable estúpido imbécil basura inútil",
     "threat": "kill hurt destroy beat burn töten umbringen verletzen tuer frapper détruire matar golpear destruir",
-    "target": "you your u they them he she these those du dich ihr euch sie vous toi tu ils elles tú usted ustedes ellos",
+    # "you" may be subject or object; objects of the other languages stand before the verb, English ones after it.
+    "subject": "your they he she these those du ihr sie tu ils elles tú usted ustedes ellos",
+    "you": "you u",
+    "object": "dich dir euch te toi vous ti os",
+    "them": "them him her",
     "not": "not never no isn't aren't don't nicht kein keine nie pas jamais aucun nunca ningún",
     "said": "said says wrote claimed called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -64,8 +70,8 @@ class Grammar:
     def __init__(self, *machines: Transducer):
         self.machines, self.table = machines, {}
 
-    def findings(self, symbols: list[str]) -> list[str]:
-        """What the composed machine writes for the insults and threats of one clause."""
+    def read(self, symbols: list[str]) -> list[str]:
+        """What the composed machine writes for the symbols of one clause."""
         state, out = (0,) * len(self.machines), []
         for symbol in symbols:
             key = state, symbol
@@ -76,8 +82,7 @@ class Grammar:
                     states.append(own)
                 self.table[key] = tuple(states), written
             state, written = self.table[key]
-            if written.endswith(("insult", "threat")):
-                out.append(written)
+            out.append(written)
         return out
 
 
@@ -85,9 +90,12 @@ HARM = ("insult", "threat")
 FINDINGS = tuple(f"{a}{h}" for h in HARM for a in ("", "aimed ", "denied ", "reported "))
 
 
-def grammar() -> Grammar:
-    """Denied findings stay denied whoever they are aimed at; so do reported ones."""
-    return Grammar(marks("not", "denied", 3, HARM), marks("said", "reported", None, HARM), marks("target", "aimed", 4, HARM))
+def grammar() -> tuple[Grammar, Grammar]:
+    """The machines that read forwards and backwards. What is denied or reported stays so, whoever it is aimed at."""
+    return (Grammar(marks("not", "denied", 3, HARM), marks("said", "reported", None, HARM),
+                    marks("subject", "aimed", 4, ("insult",)), marks("you", "aimed", 4, ("insult",)),
+                    marks("object", "aimed", 4, HARM)),
+            Grammar(marks("you", "aimed", 3, HARM), marks("them", "aimed", 3, HARM)))
 
 
 class Tagger(dict):
@@ -109,20 +117,25 @@ def terms(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in range(4, 9) if len(word) > n]]
 
 
-def findings(text: str | None, tagger: Tagger, machine: Grammar) -> Counter:
+def findings(text: str | None, tagger: Tagger, machines: tuple[Grammar, Grammar]) -> Counter:
     """How often each finding occurs in a text."""
-    tokens = _TOKEN.findall((text or "").lower())
+    forwards, backwards = machines
+
+    def of_clause(kinds: list[str]) -> list[str]:
+        return [x for x in backwards.read(forwards.read(kinds)[::-1]) if x.endswith(HARM)] if kinds else []
+
+    tokens = _TOKEN.findall((text or "").lower().replace("\u2019", "'"))
     kinds = list(map(tagger.__getitem__, tokens))
     if "insult" not in kinds and "threat" not in kinds:
         return Counter()
     out, clause = Counter(), []
     for token, kind in zip(tokens, kinds):
         if token in _CLAUSE_ENDS:
-            out.update(machine.findings(clause))
+            out.update(of_clause(clause))
             clause = []
         else:
             clause.append(kind)
-    out.update(machine.findings(clause))
+    out.update(of_clause(clause))
     return out
 
 
@@ -136,10 +149,10 @@ class ToxicityModel:
     weights: tuple[float, ...]  # of FINDINGS, then the constant
 
     def scorer(self):
-        tagger, machine, weights = Tagger(self.learned), grammar(), np.array(self.weights)
+        tagger, machines, weights = Tagger(self.learned), grammar(), np.array(self.weights)
 
         def score(texts):
-            rows = np.array([_features(findings(t, tagger, machine)) for t in texts]).reshape(-1, len(FINDINGS))
+            rows = np.array([_features(findings(t, tagger, machines)) for t in texts]).reshape(-1, len(FINDINGS))
             return (1 / (1 + np.exp(-(rows @ weights[:-1] + weights[-1])))).tolist()
         return score
 
@@ -157,12 +170,14 @@ def hash5(words: list[str]) -> int:
 
 
 def _fit(rows: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) -> tuple[float, ...]:
-    """Logistic regression by Newton steps, drawn towards cautious weights rather than towards zero."""
-    prior = np.array([2.0 if f in HARM or f.startswith("aimed") else 0.0 for f in FINDINGS] + [0.0])
+    """Logistic regression by Newton steps, drawn towards cautious weights rather than towards zero.
+
+    Without rows these weights are the result, and texts without findings score 0.12.
+    """
+    prior = np.array([2.0 if f == "insult" or f.startswith("aimed") else 0.0 for f in FINDINGS] + [-2.0])
     x = np.column_stack([rows, np.ones(len(rows))])
     pull = np.diag([penalty] * len(FINDINGS) + [1e-6])
     w = prior.copy()
-    w[-1] = -2.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w)))
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + pull, x.T @ (toxic - p) - pull @ (w - prior))
@@ -178,8 +193,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
 
     A word, or a beginning of words, counts as an insult if at least 80% of the
     documents with it are toxic and chance would hardly explain that. Documents
-    that are near copies count once. Without toxic labels, the word lists and
-    cautious weights are used as they are.
+    that are near copies count once. Where labels are missing or all alike, the word
+    lists and cautious weights are used as they are.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = (labels.where(F.col(id).isNotNull() & F.col(label).isNotNull()).groupBy(id)
@@ -207,21 +222,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
         (share >= 0.8) & (F.col("toxic") * F.log(share / base) >= 14)).select("term").collect())
 
     def features():
-        tagger, machine = Tagger(learned), grammar()
-        return lambda texts: {"features": [_features(findings(t, tagger, machine)) for t in texts]}
+        tagger, machines = Tagger(learned), grammar()
+        return lambda texts: {"features": [_features(findings(t, tagger, machines)) for t in texts]}
 
     rows = map_texts(sample, text, ["__toxic"], features, "features array<double>").collect()
     return ToxicityModel(learned, _fit(np.array([r["features"] for r in rows]), np.array([r["__toxic"] for r in rows])))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
-    """The ``keep`` columns with ``score``, from 0 to 1, for every document. Null and empty texts get the score of
-    a text without findings."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text",
+                   name: str = "score") -> DataFrame:
+    """The ``keep`` columns with a score from 0 to 1, called ``name``, for every document.
+
+    Null and empty texts get the score of a text without findings. Repeated rows are
+    scored one by one, and an empty table gives an empty one.
+    """
     def make():
         score = model.scorer()
-        return lambda texts: {"score": score(texts)}
+        return lambda texts: {name: score(texts)}
 
-    return map_texts(docs, text, keep, make, "score double")
+    return map_texts(docs, text, keep, make, f"`{name}` double")
 
 
 def held_out(id: Column) -> Column:

@@ -35,6 +35,15 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizers_dir, name):
         assert chunked.ids(text) == as_bytes(whole.encode(text, add_special_tokens=False).ids), ascii(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_letter_alone_and_inside_words(tokenizers_dir, name):
+    path = f"{tokenizers_dir}/{name}"
+    whole, chunked = Tokenizer.from_file(path), ChunkEncoder(path, id_bytes)
+    texts = [t for c in map(chr, range(0x3000)) for t in (c, f"a {c}stanbul", f"Ab{c}")]
+    wrong = [ascii(t) for t, e in zip(texts, whole.encode_batch(texts, add_special_tokens=False)) if chunked.ids(t) != as_bytes(e.ids)]
+    assert not wrong
+
+
 def test_blocks_join_to_the_text():
     text = "ab  cd\n ef " * 500 + "x" * 100
     assert "".join(blocks(text, 64)) == text and len(list(blocks(text, 64))) > 10
