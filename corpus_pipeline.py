@@ -22,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.3; the model learns from the labels of these documents."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
     model = toxicity.fit_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model, docs.columns).where("score < 0.3").select(*docs.columns)
+    scored = toxicity.score_toxicity(docs, model, docs.columns, name="__toxicity")
+    return scored.where("__toxicity < 0.3").drop("__toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with passwords, keys and tokens replaced; ``n_chars`` follows the text."""
+    """All documents, with passwords, keys and tokens replaced; ``n_chars``, if there is one, follows the text."""
     clean = secrets.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
