@@ -31,11 +31,14 @@ MASKS = {
 }
 WINDOW = 20
 AGREE = 0.8
-FILTER_BITS = 22
+# Slots of each bit filter by the number of seeds, and at most; fuller filters let more through, but lose nothing.
+SLOTS_EACH = 16
+LEAST_BITS, MOST_BITS = 16, 30
 
 _WORD = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 MOST_WORDS = 250_000
+MOST_ROWS = 1 << 14
 
 
 class _Hashes(dict):
@@ -70,10 +73,20 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return made
 
 
-def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two places of each hash in a filter of 2^FILTER_BITS bits."""
-    most = np.uint64((1 << FILTER_BITS) - 1)
-    return (hashes & most).astype("int64"), (hashes >> np.uint64(64 - FILTER_BITS)).astype("int64")
+def _passes(hashes: np.ndarray, bits: int, filters: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Whether both filters, of 2^bits bits each, hold the hash: one by its lowest bits, the other by its highest."""
+    low, high = hashes & np.uint64((1 << bits) - 1), hashes >> np.uint64(64 - bits)
+    return np.logical_and(*[(f[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("uint8") & 1).astype(bool)
+                            for f, at in zip(filters, (low, high))])
+
+
+def _filter(slots: DataFrame, bits: int) -> bytes:
+    """A bit filter of the numbers in ``slot``, packed into words of 64 bits before it leaves the tasks."""
+    packed = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")).toArrow()
+    words = np.zeros(1 << bits - 6, "int64")
+    words[packed.column("word").to_numpy()] = packed.column("bits").to_numpy()
+    return words.tobytes()
 
 
 def _masks_for(n_words: int) -> tuple[str, ...]:
@@ -82,27 +95,33 @@ def _masks_for(n_words: int) -> tuple[str, ...]:
 
 
 def _item_seeds(items: DataFrame, id: str, text: str) -> DataFrame:
+    """(item, mask, seed, place, start, words) of every place: ``words`` are up to WINDOW of the item's around it."""
     kind = items.schema[id].dataType.simpleString()
 
     def make(batches):
         for batch in batches:
-            rows = {"item": [], "mask": [], "seed": [], "place": [], "words": []}
             for i, item in enumerate(batch.column(1).to_pylist()):
                 words = word_hashes(item)
+                compared = min(len(words), WINDOW)
                 for mask in _masks_for(len(words)):
-                    for place, seed in enumerate(seeds(words, mask).view("int64").tolist()):
-                        for name, value in zip(rows, (i, mask, seed, place, words.view("int64"))):
-                            rows[name].append(value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows["item"], pa.int64())), pa.array(rows["mask"], pa.string()),
-                 pa.array(rows["seed"], pa.int64()), pa.array(rows["place"], pa.int32()),
-                 pa.array(rows["words"], pa.list_(pa.int64()))], names=list(rows))
+                    made = seeds(words, mask)
+                    for first in range(0, len(made), MOST_ROWS):
+                        places = np.arange(first, min(first + MOST_ROWS, len(made)))
+                        # The window moves inwards at the item's ends.
+                        start = np.clip(places - WINDOW // 4, 0, len(words) - compared)
+                        around = words[start[:, None] + np.arange(compared)].view("int64")
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(0).take(pa.array(np.full(len(places), i))), pa.array([mask] * len(places)),
+                             pa.array(made[places].view("int64")), pa.array(places, pa.int32()), pa.array(start, pa.int32()),
+                             pa.array(list(around), pa.list_(pa.int64()))],
+                            names=["item", "mask", "seed", "place", "start", "words"])
 
     return (items.select(F.col(f"`{id}`"), F.col(f"`{text}`").cast("string"))
-            .mapInArrow(make, f"item {kind}, mask string, seed bigint, place int, words array<bigint>"))
+            .mapInArrow(make, f"item {kind}, mask string, seed bigint, place int, start int, words array<bigint>"))
 
 
-def _document_seeds(docs: DataFrame, id: str, text: str, masks: list[str], filters: tuple[bytes, bytes]) -> DataFrame:
+def _document_seeds(docs: DataFrame, id: str, text: str, masks: list[str], bits: int,
+                    filters: tuple[bytes, bytes]) -> DataFrame:
     """(doc, seed, at, around) for the places of documents that both filters let through.
 
     ``around`` holds the WINDOW words before the place and the 2 * WINDOW from it on, 0 where there are none.
@@ -110,7 +129,7 @@ def _document_seeds(docs: DataFrame, id: str, text: str, masks: list[str], filte
     kind = docs.schema[id].dataType.simpleString()
 
     def make(batches):
-        low, high = (np.unpackbits(np.frombuffer(f, "uint8")).view(bool) for f in filters)
+        held = tuple(np.frombuffer(f, "uint8") for f in filters)
         none = np.zeros(2 * WINDOW, "uint64")
         for batch in batches:
             for part in byte_slices(batch, TEXT):
@@ -119,8 +138,7 @@ def _document_seeds(docs: DataFrame, id: str, text: str, masks: list[str], filte
                     words = word_hashes(doc)
                     for mask in masks:
                         made = seeds(words, mask)
-                        a, b = _slots(made)
-                        at = np.flatnonzero(low[a] & high[b])
+                        at = np.flatnonzero(_passes(made, bits, held))
                         if len(at):
                             padded = np.concatenate([none[:WINDOW], words, none])
                             owners += [i] * len(at)
@@ -148,7 +166,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     the document has lost its start). Items of fewer than five words are not
     looked for; null and empty texts give no rows; repeated rows give one.
 
-    The benchmark's hashes first become two bit filters of fixed size, which
+    The benchmark's hashes first become two bit filters, sized by their number, which
     every task holds; they only spare the join hopeless rows.
     """
     spark = docs.sparkSession
@@ -156,19 +174,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     ship_package(spark)
     known = _item_seeds(items, item_id, item_text).checkpoint()
     masks = sorted(r["mask"] for r in known.select("mask").distinct().collect())
-    filters = []
-    most = (1 << FILTER_BITS) - 1
-    for slot in (F.col("seed").bitwiseAND(most), F.shiftrightunsigned("seed", 64 - FILTER_BITS)):
-        taken = np.zeros(1 << FILTER_BITS, bool)
-        taken[known.select(slot.alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
-        filters.append(np.packbits(taken).tobytes())
-    hits = _document_seeds(docs, id, text, masks, tuple(filters)).join(known.drop("mask"), "seed")
-    # Compare a window of the item around the hit, moved inwards at its ends.
-    n = F.size("words")
-    compared = F.least(n, F.lit(WINDOW))
-    start = F.greatest(F.lit(0), F.least(F.col("place") - WINDOW // 4, n - compared))
-    own = F.slice("words", start + 1, compared)
-    theirs = F.slice("around", F.lit(WINDOW + 1) + start - F.col("place"), compared)
+    bits = min(MOST_BITS, max(LEAST_BITS, (SLOTS_EACH * known.count()).bit_length()))
+    filters = tuple(_filter(known.select(slot.alias("slot")), bits) for slot in (
+        F.col("seed").bitwiseAND((1 << bits) - 1), F.shiftrightunsigned("seed", 64 - bits)))
+    hits = _document_seeds(docs, id, text, masks, bits, filters).join(known.drop("mask"), "seed")
+    own, compared = F.col("words"), F.size("words")
+    theirs = F.slice("around", F.lit(WINDOW + 1) + F.col("start") - F.col("place"), compared)
     agreeing = F.size(F.filter(F.zip_with(own, theirs, lambda a, b: a == b), lambda same: same))
     checked = hits.select("doc", "item", agreeing.alias("agreeing"), compared.alias("compared"),
                           (F.col("at") - F.col("place")).alias("first_word"))

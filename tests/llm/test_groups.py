@@ -143,6 +143,15 @@ def test_leaks_with_any_fifth_of_the_words_replaced(spark):
     assert Counter(r.item_id for r in found.collect()) == Counter(n for n, _ in rows)
 
 
+def test_a_very_long_item_and_many_items(spark):
+    rng = random.Random(6)
+    long, many = [f"w{rng.randrange(10**6)}" for _ in range(20_000)], [[f"v{i}x{k}" for k in range(20)] for i in range(5_000)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([long, *many])], "item_id bigint, text string")
+    table = spark.createDataFrame([(0, " ".join(long[7000:7050])), (1, " ".join(many[4000])), (2, "v1x1 v2x2 " * 9)],
+                                  "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.first_word) for r in leaks.find_leaks(table, bench).collect()} == {(0, 0, -7000), (1, 4001, 0)}
+
+
 def test_dropped_rows_stay_the_same_when_the_table_is_split_anew(spark, tmp_path):
     rng = random.Random(8)
     texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40)) for _ in range(60)]
