@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 import tablewright
 from tablewright.functions.missing import col
-from tablewright.operators.relational import in_year, latest_per_key, lookup_enrich
+from tablewright.operators.relational import group_max, in_year, latest_per_key, lookup_enrich
 from tablewright.plans import property_config as cfg
 from tablewright.session import shared_dir
 from tablewright.sources.snapshot import cached_table
@@ -115,3 +115,26 @@ def acquire_latest_properties(spark: SparkSession, data_dir: str, snapshot_path:
     """
     path = snapshot_path or default_snapshot_path(spark, data_dir)
     return cached_table(spark, path, lambda: acquire_latest(spark, data_dir), refresh=refresh)
+
+
+def trace_sale_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, parcelid, outcome) of every recorded sale: kept by ``acquire_latest``, or why it was left out.
+
+    The first reason that applies counts: no date, no property, not single family,
+    superseded by a later sale of the parcel, or sold in another year. Each parcel's
+    land uses and latest date come from one aggregate each, so nothing is filtered
+    away on the way and re-loaded records never multiply a sale.
+    """
+    sales = read_table(spark, data_dir, "predictions").select("id", "parcelid", "transactiondate")
+    landuse = read_table(spark, data_dir, "propertylandusetype").where(
+        col("propertylandusedesc").isin(cfg.SINGLE_FAMILY_LABELS)).select("propertylandusetypeid", F.lit(True).alias("__single"))
+    parcels = (read_table(spark, data_dir, "property_records").select("parcelid", "propertylandusetypeid")
+               .join(landuse, "propertylandusetypeid", "left").groupBy("parcelid")
+               .agg(F.max(F.coalesce("__single", F.lit(False))).alias("single_family")))
+    latest = group_max(sales, "parcelid", "transactiondate", "latest")
+    date = F.col("transactiondate")
+    outcome = (F.when(date.isNull(), "no date").when(F.col("single_family").isNull(), "no property")
+               .when(~F.col("single_family"), "not single family").when(date < F.col("latest"), "superseded")
+               .when(~in_year(date, cfg.SALE_YEAR), "other year").otherwise("kept"))
+    return (sales.dropDuplicates(["id"]).join(latest, "parcelid").join(parcels, "parcelid", "left")
+            .select("id", "parcelid", outcome.alias("outcome")))

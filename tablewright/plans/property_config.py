@@ -125,3 +125,7 @@ TREND_FEATURES = ["bathrooms", "bedrooms", "area", "garagetotalsqft", "latitude"
                   "tax_amount", "age", "openness", "tax_per_sqft", "est_tax_rate", "val_per_sqft"]
 TEXT_COLUMNS = ["county", "aircon", "heating", "home_size", "landuse", "propertycountylandusecode", "propertyzoningdesc"]
 CODE_COLUMNS = ["regionidcity", "regionidzip", "year_built"]
+
+# Features of the valuation-error models, in the order in which ties are decided.
+MODEL_FEATURES = ["bathrooms", "bedrooms", "area", "garagetotalsqft", "latitude", "longitude", "lotsizesquarefeet", "poolcnt",
+                  "tax_amount", "age", "openness", "tax_per_sqft", "est_tax_rate", "val_per_sqft"]

@@ -8,6 +8,7 @@ aggregates, one number per column or per hash bucket.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -39,6 +40,15 @@ def handle_missing_frame(df: DataFrame) -> DataFrame:
     return cleaning.handle_missing(df, cfg.PROPERTY_COLUMN_SHARE, cfg.PROPERTY_ROW_SHARE, cfg.FILL_DEFAULTS)
 
 
+def add_property_ratios(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Those of the named ratio features whose inputs the table has."""
+    rooms = ["bathrooms", "bedrooms"]
+    ratios = {"openness": ("area", rooms), "tax_per_sqft": ("structuretaxvaluedollarcnt", ["area"]),
+              "est_tax_rate": ("tax_amount", ["home_value"]), "val_per_sqft": ("home_value", ["area"])}
+    return add_ratios(df, {name: (over, sum((col(c) for c in under[1:]), col(under[0])))
+                           for name, (over, under) in ratios.items() if name in names and {over, *under} <= set(df.columns)})
+
+
 def engineer(df: DataFrame) -> DataFrame:
     """Feature engineering, in order: age, renames, the room filter, collapsed aircon and
     heating labels, openness and tax per square foot, home size from the area quartiles
@@ -57,18 +67,11 @@ def engineer(df: DataFrame) -> DataFrame:
         out = out.withColumn("aircon", collapse_categories(col("aircon"), cfg.AIRCON_KEEP))
     if "heating" in out.columns:
         out = out.withColumn("heating", collapse_categories(col("heating"), cfg.HEATING_KEEP))
-    have = set(out.columns)
-    if {"area", "bathrooms", "bedrooms"} <= have:
-        out = add_ratios(out, {"openness": ("area", col("bathrooms") + col("bedrooms"))})
-    if {"structuretaxvaluedollarcnt", "area"} <= have:
-        out = add_ratios(out, {"tax_per_sqft": ("structuretaxvaluedollarcnt", "area")})
-    if "area" in have:
+    out = add_property_ratios(out, ["openness", "tax_per_sqft"])
+    if "area" in out.columns:
         out = fit_quantile_buckets(out, "area", cfg.HOME_SIZE_LABELS).apply(out, "home_size")
-    if {"tax_amount", "home_value"} <= have:
-        out = add_ratios(out, {"est_tax_rate": ("tax_amount", "home_value")})
-    if {"home_value", "area"} <= have:
-        out = add_ratios(out, {"val_per_sqft": ("home_value", "area")})
-    if "county" in have:
+    out = add_property_ratios(out, ["est_tax_rate", "val_per_sqft"])
+    if "county" in out.columns:
         out = out.withColumn("county", map_codes(col("county"), cfg.COUNTY_NAMES))
     return out
 

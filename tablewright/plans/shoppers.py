@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.missing import col
 from tablewright.operators import clean as cleaning
 from tablewright.operators.chartdata import crosstab
-from tablewright.operators.cluster import kmeans, used_rows
+from tablewright.operators.cluster import cluster_profile, kmeans, used_rows
 from tablewright.operators.features import fit_minmax, one_hot
 from tablewright.operators.profile import profile
 from tablewright.operators.sampling import head, three_way_split
@@ -115,6 +115,33 @@ def kmeans_scaling_effect(spark: SparkSession, data_dir: str, restarts: int = 10
     return crosstab(a.join(b, KEY), "unscaled_cluster", "scaled_cluster")
 
 
+def segmented_shoppers(spark: SparkSession, data_dir: str, restarts: int = 10) -> DataFrame:
+    """Shoppers with income and spending score, and the ``segment`` whose centre is nearest.
+
+    Centres are fitted on scaled measures of the core rows, those above neither upper
+    fence, so a few extreme incomes don't get segments of their own; the extreme rows
+    are assigned afterwards. Segments are numbered by their centre's income, then score.
+    """
+    scored = cleaning.upper_outlier_excess(shoppers(spark, data_dir), SEGMENT_FEATURES, k=1.5, suffix="__excess")
+    used = used_rows(scored, SEGMENT_FEATURES)
+    core = used.where(" AND ".join(f"`{f}__excess` = 0" for f in SEGMENT_FEATURES))
+    scaler = fit_minmax(core, SEGMENT_FEATURES)
+    centres = kmeans(scaler.apply(core), SEGMENT_FEATURES, SEGMENTS, SEED, restarts)
+    stored = used.withColumns({f"__{f}": col(f) for f in SEGMENT_FEATURES})
+    labelled = centres.label(scaler.apply(stored), "segment")
+    return labelled.select(KEY, "age", *[F.col(f"__{f}").alias(f) for f in SEGMENT_FEATURES], "segment")
+
+
+def segment_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shopper with income and spending score, and their segment of five."""
+    return segmented_shoppers(spark, data_dir).select(KEY, *SEGMENT_FEATURES, "segment")
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of each shopper segment, with their mean age, income and spending score."""
+    return cluster_profile(segmented_shoppers(spark, data_dir), MEASURES, "segment")
+
+
 @dataclass
 class ShopperDataset:
     """The loaded (exported and re-read) shoppers and everything derived from them."""
