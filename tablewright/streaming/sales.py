@@ -3,10 +3,11 @@
 Sale records arrive as Parquet files in a folder (any other streaming source
 with the same columns works). Each job keeps a result table current while
 batches arrive and records its progress in a checkpoint folder, so a stopped
-query restarts where it left off. Results are written by ``foreachBatch`` into
-a ``VersionedTable`` whose version number is the batch id: a batch replayed
-after a failure writes that version again from the same inputs, so nothing is
-lost or counted twice.
+query restarts where it left off. Results are written by ``foreachBatch`` in
+versions numbered by the batch: a batch replayed after a failure writes its
+version again from the same inputs, so nothing is lost or counted twice. Tables
+that batches are merged into are stored in buckets of parcels, and a batch
+rewrites only the buckets of its own parcels.
 
 - ``error_by_month``: per sale month, distinct sales and mean log error.
 - ``error_by_county``: per county code of the sold parcel (from a fixed
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.relational import latest_per_key
+from tablewright.session import ensure_checkpoint_dir
+from tablewright.sources.bucketed import BucketedStore
 from tablewright.sources.versioned import VersionedTable
 
 SALE_SCHEMA = "id bigint, parcelid bigint, logerror double, transactiondate date"
@@ -98,7 +101,8 @@ def error_by_county(stream: DataFrame, properties: DataFrame, result_path: str,
     """Running (fips, sales, mean_logerror, mean_abs_error) of the sale stream joined to a
     fixed property table; sales of unknown parcels or unknown counties have a null fips."""
     once = stream.dropDuplicates(["id"])
-    counties = parcel_counties(properties)
+    ensure_checkpoint_dir(stream.sparkSession)
+    counties = parcel_counties(properties).checkpoint()  # made once, not in every batch
     joined = once.join(counties, "parcelid", "left")
     err = _clean_error(F.col("logerror"))
     agg = joined.groupBy("fips").agg(F.count(F.lit(1)).alias("sales"), F.avg(err).alias("mean_logerror"),
@@ -121,23 +125,34 @@ def merge_latest_one(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(combined, "parcelid", "transactiondate", ties="one", tie_breaker="id")
 
 
-def _merge_sink(table: VersionedTable, merge, keep: int = 3):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(table.latest(before=batch_id))
-        table.commit(merge(current, batch), batch_id)
-        table.prune(keep)
-    return sink
+def sales_store(spark: SparkSession, path: str, buckets: int = 64) -> BucketedStore:
+    """Where the merging streams keep their table ``sales``, in buckets of parcels."""
+    return BucketedStore(spark, path, "parcelid", {"sales": SALE_SCHEMA}, buckets)
+
+
+def merge_sales(store: BucketedStore, merge, batch: DataFrame, version: int) -> None:
+    """Merge a batch into the newest version below ``version``, reading and rewriting only its parcels' buckets."""
+    dated = batch.where(F.col("transactiondate").isNotNull()).select(*SALE_SCHEMA_COLUMNS).persist()
+    try:
+        touched = store.buckets_of(dated)
+        before = store.latest(before=version)
+        current = (store.read("sales", before, touched) if before is not None
+                   else store.spark.createDataFrame([], SALE_SCHEMA))
+        store.commit(version, touched, {"sales": merge(current, dated)})
+        store.prune()
+    finally:
+        dated.unpersist()
 
 
 def latest_sales(stream: DataFrame, result_path: str, checkpoint: str, available_now: bool = False,
                  name: str | None = None) -> StreamingQuery:
-    """Keep a table of each parcel's latest-date sales (same-day ties kept, copies once)."""
-    table = VersionedTable(stream.sparkSession, result_path, SALE_SCHEMA)
-    return _start(stream.select("id", "parcelid", "logerror", "transactiondate"),
-                  _merge_sink(table, merge_latest_sales), checkpoint, "append", available_now, name)
+    """Keep a table of each parcel's latest-date sales (same-day ties kept, copies once); see ``sales_store``."""
+    store = sales_store(stream.sparkSession, result_path)
+    return _start(stream.select(*SALE_SCHEMA_COLUMNS), lambda batch, batch_id: merge_sales(store, merge_latest_sales, batch, batch_id),
+                  checkpoint, "append", available_now, name)
 
 
-def upsert_latest_one(stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = False,
+def upsert_latest_one(stream: DataFrame, store: BucketedStore, checkpoint: str, available_now: bool = False,
                       name: str | None = None, first_version: int = 1) -> StreamingQuery:
     """Merge arriving sales into a stored one-latest-sale-per-parcel table.
 
@@ -147,12 +162,8 @@ def upsert_latest_one(stream: DataFrame, table: VersionedTable, checkpoint: str,
     so a replayed batch writes its own version again and the merge is idempotent.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = first_version + batch_id
-        current = table.read(table.latest(before=version))
-        table.commit(merge_latest_one(current, batch), version)
-        table.prune(3)
-    return _start(stream.select("id", "parcelid", "logerror", "transactiondate"), sink, checkpoint,
-                  "append", available_now, name)
+        merge_sales(store, merge_latest_one, batch, first_version + batch_id)
+    return _start(stream.select(*SALE_SCHEMA_COLUMNS), sink, checkpoint, "append", available_now, name)
 
 
 def read_result(spark: SparkSession, result_path: str, schema: str) -> DataFrame:
