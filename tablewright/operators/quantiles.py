@@ -4,11 +4,12 @@
 ``p * (n - 1)`` of the sorted present values, as pandas and DuckDB's
 ``quantile_cont`` do, without holding a column's values in one buffer:
 
-1. One aggregate per (group, column) gives ``n`` and an approximate-quantile
-   sketch (``percentile_approx``) at ``p -/+ 3 / accuracy``, a bracket that
-   contains the two order statistics around ``p * (n - 1)``. Groups of at most
-   ``2 * accuracy`` values use the whole range, so small inputs never depend on
-   the sketch's error bound.
+1. One aggregate per (group, column) gives ``n`` and a KLL sketch, whose values at
+   ``p -/+ 3 / accuracy`` are a bracket that contains the two order statistics
+   around ``p * (n - 1)``; the sketch is so large that this is three times its
+   error at 99% confidence. Groups of at most ``2 * accuracy`` values use the whole
+   range, so small inputs never depend on the sketch. Its values vary from run to
+   run, so this small result is fixed before the next step reads it.
 2. One more pass joins each value with its column's brackets (a broadcast
    table) and aggregates with map-side combining: values inside any bracket
    are counted per distinct value, all others only add to per-target counts of
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import clean_double, col
+from tablewright.session import ensure_checkpoint_dir
 
 DEFAULT_ACCURACY = 10_000
 SLICES = 256
@@ -66,6 +68,11 @@ def _brackets(probs: Sequence[float], accuracy: int) -> tuple[list[float], list[
     return [max(0.0, p - margin) for p in probs], [min(1.0, p + margin) for p in probs]
 
 
+def _sketch_size(accuracy: int) -> int:
+    """The size at which a KLL sketch is off by at most 1 / accuracy of all ranks, with 99% confidence."""
+    return int(min(65535, max(8, (2.296 * accuracy) ** (1 / 0.9723))))
+
+
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], by: Sequence[str] = (),
                          names: Sequence[str] | None = None,
                          accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -156,9 +163,10 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
     or left-closed (last bin closed, constants widened by 0.5), with edges
     ``a + i * ((b - a) / bins)``; empty bins are included.
 
-    A pass result read more than once (the moments with ``with_stats``, the counts
-    with ``probs``) is computed once into the cache; it is small, one row per column
-    and per bin or in-bracket value.
+    With ``probs``, pass 1 runs when this is called. Its result is one row per column,
+    held by the driver, or one per group and column, stored in the checkpoint folder.
+    The counts of pass 2, one row per bin and in-bracket value, are read more than once
+    and computed once into the cache.
     """
     probs = [float(p) for p in probs]
     k = len(probs)
@@ -168,11 +176,16 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
             F.min("value").alias("__min"), F.max("value").alias("__max")]
     if k:
         lows, highs = _brackets(probs, accuracy)
-        aggs.append(F.percentile_approx("value", lows + highs, accuracy).alias("__b"))
+        aggs.append(F.kll_sketch_agg_double("value", _sketch_size(accuracy)).alias("__sketch"))
     first = long.groupBy(*kcols).agg(*aggs)
-    if with_stats and (k or bins):
-        first = first.persist(StorageLevel.MEMORY_AND_DISK)
-        first.count()
+    if k:
+        first = first.withColumn("__b", F.kll_sketch_get_quantile_double("__sketch", F.array(*map(F.lit, lows + highs)))).drop("__sketch")
+    if k or (with_stats and bins):
+        if by:
+            ensure_checkpoint_dir(long.sparkSession)
+            first = first.checkpoint()
+        else:
+            first = long.sparkSession.createDataFrame(first.collect(), first.schema)
     stats = first.select(*kcols, F.col("__n").alias("n"), "mean", "std", F.col("__min").alias("min"),
                          F.col("__max").alias("max"))
     if not k and not bins:
