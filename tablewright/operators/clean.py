@@ -178,6 +178,20 @@ def drop_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:
     return grouped.select(*[col(c) for c in df.columns])
 
 
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """The keys of rows that equal a row with a smaller key in every other column.
+
+    Nulls equal nulls and NaN equals NaN. Only hashes of the rows are shuffled at first;
+    whole rows are compared where a hash occurs more than once.
+    """
+    others = [col(c) for c in df.columns if c != key]
+    rows = df.select(col(key), F.xxhash64(*others).alias("__hash"), F.struct(*others).alias("__row"))
+    often = rows.groupBy("__hash").count().where("count > 1").select("__hash")
+    suspects = rows.join(often, "__hash", "left_semi")
+    firsts = suspects.groupBy("__hash", "__row").agg(F.min(col(key)).alias("__first"))
+    return suspects.join(firsts, ["__hash", "__row"]).where(col(key) > F.col("__first")).select(col(key))
+
+
 def duplicate_keys(df: DataFrame, key: str, row_id: str, keep: str = "all") -> DataFrame:
     """Rows whose ``key`` occurs more than once, with copies and the smallest ``row_id``.
 

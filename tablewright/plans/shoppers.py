@@ -3,6 +3,7 @@ profiles, export and segmentation."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tablewright.functions.missing import col
 from tablewright.operators import clean as cleaning
 from tablewright.operators.chartdata import crosstab
 from tablewright.operators.cluster import cluster_profile, kmeans, used_rows
+from tablewright.operators.columns import columns_with_suffix
 from tablewright.operators.features import fit_minmax, one_hot
 from tablewright.operators.profile import profile
 from tablewright.operators.sampling import head, three_way_split
@@ -55,7 +57,7 @@ def upper_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_excess_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = upper_outlier_scores(spark, data_dir)
-    return cleaning.outlier_summary(scored, [f"{m}_upper_outliers" for m in MEASURES])
+    return cleaning.outlier_summary(scored, columns_with_suffix(scored, "_upper_outliers"))
 
 
 def one_hot_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +165,8 @@ def shopper_dataset(spark: SparkSession, data_dir: str, source: DataFrame | None
     Encoding and cleaning come before the split so every split gets them.
     """
     df = source if source is not None else shoppers(spark, data_dir)
-    target = export_path(spark, data_dir)
+    # A folder of its own, so that no later export takes the files away from this dataset.
+    target = shared_dir(spark, "exports", f"shopper-dataset-{uuid.uuid4().hex}")
     write_csv(df, target)
     loaded = read_csv(spark, target, SHOPPER_SCHEMA, multiline=True)
     scored = cleaning.upper_outlier_excess(loaded, MEASURES, k=1.5)
@@ -181,6 +184,11 @@ def wrangle_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopper_dataset(spark, data_dir).prepared
 
 
+def wrangled_shopper_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile that belongs to ``wrangle_shoppers``: of the shoppers as exported and read back."""
+    return shopper_dataset(spark, data_dir).profile()
+
+
 # Embedded Derby driver shipped with Spark's own metastore support.
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
