@@ -45,8 +45,11 @@ _SHOWN = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0x
 
 
 def _latin(chunk: str) -> bool:
-    """Whether the chunk is one word of Latin letters (precomposed, U+0041 to U+024F)."""
-    return chunk.isalpha() and (chunk.isascii() or max(chunk) < "\u0250")
+    """Whether the chunk is one word of Latin letters (precomposed, U+0041 to U+024F).
+
+    U+0130 is left out: in lower case it becomes a letter and a dot, which tokenizers may part.
+    """
+    return chunk.isalpha() and (chunk.isascii() or max(chunk) < "\u0250" and "\u0130" not in chunk)
 
 
 class _Known(dict):
@@ -62,9 +65,8 @@ class _Known(dict):
         self.word_prefix = owner.as_word(prefix + "a")[:-1]
 
     def __missing__(self, chunk: str):
-        word = chunk.lower() if self.owner.lower else chunk
-        # "\u0130" becomes a letter and a combining dot, which the tokenizer may part.
-        if _latin(chunk) and word.isalpha():
+        if _latin(chunk):
+            word = chunk.lower() if self.owner.lower else chunk
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(_SHOWN)
             value = self.owner.value([t.id for t in self.owner.model.tokenize(self.word_prefix + word)])
