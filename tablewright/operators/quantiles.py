@@ -125,6 +125,12 @@ class Summary:
     stats: DataFrame
     quantiles: DataFrame | None
     bins: DataFrame | None
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Frees the cache, once the results have been stored; results read later are computed anew."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def _bin_edges_cols(bins: int, closed: str):
@@ -152,7 +158,7 @@ def _slice(k: int):
 
 def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[float] = (),
                    names: Sequence[str] | None = None, bins: int | None = None, closed: str = "right",
-                   accuracy: int = DEFAULT_ACCURACY, with_stats: bool = False) -> Summary:
+                   accuracy: int = DEFAULT_ACCURACY, with_stats: bool = False, recorded: bool = False) -> Summary:
     """Moments, exact quantiles and equal-width bin counts of a long table in two passes.
 
     Pass 1 aggregates count, mean, sample std, min, max and (with ``probs``) the
@@ -161,7 +167,8 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
     in-bracket values, which are then ranked where a quantile lies.
     Bins are right-closed (minimum in bin 1, constant columns widened by 0.1%)
     or left-closed (last bin closed, constants widened by 0.5), with edges
-    ``a + i * ((b - a) / bins)``; empty bins are included.
+    ``a + i * ((b - a) / bins)``; empty bins are included. With ``recorded``, a quantile
+    between two values is the lower one, so it always occurs in the data.
 
     With ``probs``, pass 1 runs when this is called. Its result is one row per column,
     held by the driver, or one per group and column, stored in the checkpoint folder.
@@ -285,10 +292,11 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
             F.max(F.when(holds("__jf"), F.col("__cv"))).alias("__vf"),
             F.max(F.when(holds("__jc"), F.col("__cv"))).alias("__vc"),
             F.max("__frac").alias("__frac"))
-        picked = picked.withColumn("__q", F.col("__vf") + F.col("__frac") * (F.col("__vc") - F.col("__vf")))
+        between = F.lit(0.0) if recorded else F.col("__frac") * (F.col("__vc") - F.col("__vf"))
+        picked = picked.withColumn("__q", F.col("__vf") + between)
         quant_df = picked.groupBy(*kcols).agg(
             F.max("__n").alias("n"),
             *[F.max(F.when(F.col("__t") == i, F.col("__q"))).alias(name) for i, name in enumerate(out_names)])
         missed = F.raise_error(F.lit("a quantile lies outside its bracket; use a higher accuracy")).cast("double")
         quant_df = quant_df.select(*kcols, "n", *[F.coalesce(col(name), missed).alias(name) for name in out_names])
-    return Summary(stats, quant_df, bins_df)
+    return Summary(stats, quant_df, bins_df, counted if k else None)

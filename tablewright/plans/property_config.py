@@ -129,3 +129,7 @@ CODE_COLUMNS = ["regionidcity", "regionidzip", "year_built"]
 # Features of the valuation-error models, in the order in which ties are decided.
 MODEL_FEATURES = ["bathrooms", "bedrooms", "area", "garagetotalsqft", "latitude", "longitude", "lotsizesquarefeet", "poolcnt",
                   "tax_amount", "age", "openness", "tax_per_sqft", "est_tax_rate", "val_per_sqft"]
+
+# Measures that are filled from similar homes where they are missing.
+IMPUTED_FEATURES = ["yearbuilt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "structuretaxvaluedollarcnt",
+                    "taxvaluedollarcnt", "taxamount"]

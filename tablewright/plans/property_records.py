@@ -9,6 +9,7 @@ from tablewright.operators import clean as cleaning
 from tablewright.operators import profile as prof
 from tablewright.operators.chartdata import histogram as histogram_op
 from tablewright.operators.features import add_ratios, fit_quantile_buckets
+from tablewright.operators.impute import impute_medians
 from tablewright.operators.quantiles import approx_quantiles, exact_quantiles
 from tablewright.operators.relational import lookup_enrich
 from tablewright.operators.sampling import add_positions, seeded_sample
@@ -176,3 +177,11 @@ def read_properties_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """Property records from headed CSV files, read with the declared schema (no inference)."""
     from tablewright.sources.csv import read_csv
     return read_csv(spark, path, cfg.PROPERTY_SCHEMA, multiline=True)
+
+
+def impute_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its building year, areas, values and tax; missing ones are the median of its zip,
+    else of its county code, else of all records. ``imputed`` counts them."""
+    records = properties(spark, data_dir).select(
+        "id", "parcelid", *cfg.IMPUTED_FEATURES, "regionidzip", "fips")
+    return impute_medians(records, cfg.IMPUTED_FEATURES, ["regionidzip", "fips"]).drop("regionidzip", "fips")
