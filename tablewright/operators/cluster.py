@@ -168,8 +168,8 @@ def kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed:
                 restarts: int = 10, method: str = "kmeans++", max_iter: int = 300) -> dict[int, KMeansResult]:
     """Converged Euclidean k-means for each k on the rows with all features present.
 
-    ``method='kmeans++'`` runs ``restarts`` k-means++ starts for every k at once
-    (see ``kmeans_batch``) and keeps the lowest inertia per k; ``method='mllib'``
+    ``method='kmeans++'`` tries ``restarts`` k-means++ starts for every k on a summary of the
+    rows (see ``kmeans_batch``) and runs the best of each k over all rows; ``method='mllib'``
     fits MLlib's k-means|| instead. Either way the best fit is polished to an
     exact fixed point with Spark aggregates and clusters are numbered by
     ascending centroid.

@@ -1,16 +1,16 @@
-"""Many k-means fits at once: every (k, restart) model advances together.
-
-Each step is one Spark job over the persisted feature rows. Inside a task the
-partition's rows are scored against every model's centroids with NumPy, and
-only per-model, per-cluster partial sums (or one seeding candidate per model)
-leave the task; Spark then combines them by a shuffle aggregate of
-``sum(k) * restarts`` rows. Centroids travel to the tasks in the closure, a
-few numbers per cluster.
-
-Seeding is k-means++: each new centre is drawn with probability proportional
-to the squared distance to the centres already chosen, using exponential
-keys (the row with the smallest ``-log(u) / d2`` wins), so the draw is one
-min-by aggregate per model.
+"""Many k-means fits at once, with few passes over the rows.
+
+The ten random starts of every k are tried on a weighted summary of the rows, whose size
+does not grow with the table. Half of a row's chance to be in it is the same for all rows, half grows
+with its squared distance from the mean, and its weight is the inverse of its chance (a
+lightweight coreset), so the summary has nearly the inertia of the whole for any
+centroids. Each start is one row of a Spark job that seeds by k-means++ and runs Lloyd's algorithm.
+
+The best start of each k then advances over all rows until its centroids rest, all ks together:
+each step is one Spark job over the persisted feature rows. Inside a task the partition's rows
+are scored against every model's centroids with NumPy, and only per-cluster partial sums leave the
+task; Spark combines them by a shuffle aggregate of ``sum(k)`` rows. Centroids travel to the
+tasks in the closure, a few numbers per cluster.
 """
 
 from __future__ import annotations
@@ -34,30 +34,47 @@ def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return lab, d2[np.arange(len(x)), lab]
 
 
-def _seed_task(features, models, chosen, seed, step):
+def weighted_summary(points: DataFrame, features: Sequence[str], rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``rows`` of the points, or all if there are at most half as many, and their weights."""
+    row = points.agg(F.count("*").alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
+                     *[F.var_pop(f).alias(f"v{i}") for i, f in enumerate(features)]).first()
+    n, d = row["n"], len(features)
+    if n == 0:
+        raise ValueError("no row has all features, so there is nothing to cluster")
+    chance = F.lit(0.5 / n)
+    spread = n * sum(row[f"v{i}"] for i in range(d))
+    if spread > 0:
+        away = sum((F.pow(F.col(f) - row[f"m{i}"], F.lit(2.0)) for i, f in enumerate(features)), F.lit(0.0))
+        chance = chance + 0.5 * away / spread
+    drawn = (points.withColumn("__p", F.least(F.lit(1.0), rows * chance)).where(F.rand(seed) < F.col("__p"))
+             .select(*features, (1 / F.col("__p")).alias("__weight")).toPandas().to_numpy(dtype="float64"))
+    return drawn[:, :d], drawn[:, d]
+
+
+def _fit_weighted(x: np.ndarray, weight: np.ndarray, k: int, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+    """One k-means++ start run by Lloyd's algorithm; an empty cluster keeps its centroid."""
+    centers = x[[rng.choice(len(x), p=weight / weight.sum())]]
+    while len(centers) < k:
+        pull = weight * _nearest(x, centers)[1]
+        if pull.sum() == 0:  # fewer different points than clusters
+            pull = weight
+        centers = np.vstack([centers, x[rng.choice(len(x), p=pull / pull.sum())]])
+    while True:
+        label, d2 = _nearest(x, centers)
+        held = np.bincount(label, weight, k)
+        sums = np.column_stack([np.bincount(label, weight * x[:, i], k) for i in range(x.shape[1])])
+        new = np.where(held[:, None] > 0, sums / np.maximum(held, 1e-300)[:, None], centers)
+        if np.allclose(new, centers, rtol=1e-9, atol=1e-12):
+            return new, float(weight @ d2)
+        centers = new
+
+
+def _start_task(x: np.ndarray, weight: np.ndarray, seed: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        best = {}
-        for b, pdf in enumerate(batches):
-            x = pdf[list(features)].to_numpy(dtype="float64")
-            if len(x) == 0:
-                continue
-            for m in models:
-                rng = np.random.default_rng([seed, m, step, part, b])
-                u = rng.random(len(x))
-                if step == 0:
-                    w = np.ones(len(x))
-                else:
-                    _, w = _nearest(x, np.asarray(chosen[m]))
-                with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, -np.log(u) / w, np.inf)
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (m not in best or key[i] < best[m][0]):
-                    best[m] = (float(key[i]), x[i])
-        rows = [[m, k, *v] for m, (k, v) in best.items()]
-        yield pd.DataFrame(rows, columns=["model", "key", *[f"f{i}" for i in range(len(features))]])
+        for starts in batches:
+            fits = [_fit_weighted(x, weight, k, np.random.default_rng([seed, k, r])) for k, r in zip(starts["k"], starts["start"])]
+            yield pd.DataFrame({"k": starts["k"], "inertia": [cost for _, cost in fits],
+                                "centers": [c.ravel().tolist() for c, _ in fits]})
     return run
 
 
@@ -84,63 +101,45 @@ def _step_task(features, centers):
     return run
 
 
-def _seed_schema(d: int) -> str:
-    return "model int, key double, " + ", ".join(f"f{i} double" for i in range(d))
-
-
 def _step_schema(d: int) -> str:
     return "model int, cluster int, n bigint, sse double, " + ", ".join(f"s{i} double" for i in range(d))
 
 
 def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 10,
-             seed: int = 514) -> dict[int, tuple[list[list[float]], float]]:
-    """For each k, the best of ``restarts`` k-means++ starts run by Lloyd's algorithm until
-    centroids move by less than a billionth. Returns k -> (centroids, inertia). ``points`` holds the
-    feature columns (present values only)."""
+             seed: int = 514, summary_rows: int = 20_000) -> dict[int, tuple[list[list[float]], float]]:
+    """For each k, the best of ``restarts`` k-means++ starts on a summary of about ``summary_rows`` rows, run
+    over all rows by Lloyd's algorithm until centroids move by less than a billionth. Returns k ->
+    (centroids, inertia). ``points`` holds the feature columns (present values only)."""
     feats = list(features)
     d = len(feats)
-    pts = points.select(*[F.col(f"`{f}`").cast("double").alias(f) for f in feats]).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = points.sparkSession
+    pts = points.select(*[F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(feats)])
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = {}
-        for k in ks:
-            for r in range(restarts):
-                models[len(models)] = k
-        chosen = {m: [] for m in models}
-        for step in range(max(ks)):
-            active = [m for m, k in models.items() if len(chosen[m]) < k]
-            if not active:
-                break
-            task = _seed_task(feats, active, {m: chosen[m] for m in active}, seed, step)
-            picks = (pts.mapInPandas(task, _seed_schema(d)).groupBy("model")
-                     .agg(F.min_by(F.struct(*[f"f{i}" for i in range(d)]), "key").alias("p")).collect())
-            for row in picks:
-                chosen[row["model"]].append([float(v) for v in row["p"]])
-            for m in active:
-                if len(chosen[m]) <= step:
-                    chosen[m].append(list(chosen[m][-1]))
-        centers = {m: np.asarray(c, dtype="float64") for m, c in chosen.items()}
-        inertia = {m: float("inf") for m in models}
-        running = set(models)
+        names = pts.columns
+        x, weight = weighted_summary(pts, names, summary_rows, seed)
+        starts = spark.range(len(ks) * restarts, numPartitions=len(ks) * restarts).select(
+            F.array(*map(F.lit, ks))[(F.col("id") % len(ks)).cast("int")].alias("k"),
+            F.floor(F.col("id") / len(ks)).alias("start"))
+        best = (starts.mapInPandas(_start_task(x, weight, seed), "k int, inertia double, centers array<double>")
+                .groupBy("k").agg(F.min_by("centers", F.struct("inertia", "centers")).alias("centers")).collect())
+        centers = {row["k"]: np.asarray(row["centers"]).reshape(row["k"], d) for row in best}
+        inertia = {}
+        running = set(centers)
         while running:
-            task = _step_task(feats, {m: centers[m].tolist() for m in running})
+            task = _step_task(names, {k: centers[k].tolist() for k in running})
             sums = (pts.mapInPandas(task, _step_schema(d)).groupBy("model", "cluster")
                     .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
                          *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]).collect())
-            new = {m: centers[m].copy() for m in running}
-            sse = {m: 0.0 for m in running}
+            new = {k: centers[k].copy() for k in running}
+            for k in running:
+                inertia[k] = sum(row["sse"] for row in sums if row["model"] == k)
             for row in sums:
-                m, j = row["model"], row["cluster"]
-                new[m][j] = [row[f"s{i}"] / row["n"] for i in range(d)]
-                sse[m] += row["sse"]
-            for m in list(running):
-                inertia[m] = sse[m]
-                if np.allclose(new[m], centers[m], rtol=1e-9, atol=1e-12):
-                    running.discard(m)
-                centers[m] = new[m]
-        best = {}
-        for m, k in models.items():
-            if k not in best or inertia[m] < best[k][1]:
-                best[k] = (centers[m].tolist(), inertia[m])
-        return best
+                new[row["model"]][row["cluster"]] = [row[f"s{i}"] / row["n"] for i in range(d)]
+            for k in list(running):
+                if np.allclose(new[k], centers[k], rtol=1e-9, atol=1e-12):
+                    running.discard(k)
+                centers[k] = new[k]
+        return {k: (centers[k].tolist(), inertia[k]) for k in ks}
     finally:
         pts.unpersist()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from conftest import data_dir
 
-from tablewright.operators import cluster
+from tablewright.operators import cluster, kmeans_batch
 from tablewright.plans import flowers
 
 FEATURES = ["sepal_length", "petal_width"]
@@ -59,6 +59,22 @@ def test_elbow_inertias_near_best(spark):
         assert inertia <= 1.05 * best_of_ten(x, k), k
 
 
+def test_starts_from_a_small_summary_come_near_the_best_fits(spark):
+    path = data_dir("sf0.1")
+    x = points(spark, path, FEATURES)
+    df = cluster.used_rows(spark.read.parquet(f"{path}/flowers.parquet"), FEATURES).select(*FEATURES)
+    drawn, weight = kmeans_batch.weighted_summary(df, FEATURES, 1000, seed=3)
+    assert len(drawn) < 1300 and abs(weight.sum() / len(x) - 1) < 0.15
+    for k, (centers, inertia) in kmeans_batch.fit_many(df, FEATURES, [2, 5, 9], summary_rows=1000).items():
+        assert len(centers) == k
+        assert inertia <= 1.05 * best_of_ten(x, k), k
+
+
+def test_nothing_to_cluster(spark):
+    with pytest.raises(ValueError, match="no row has all features"):
+        cluster.kmeans(spark.createDataFrame([(None, 1.0)], "a double, b double"), ["a", "b"], 2)
+
+
 @pytest.mark.parametrize("k", [3, 5])
 def test_fit_is_a_fixed_point(spark, k):
     path = data_dir("sf0.01")
