@@ -13,6 +13,10 @@ from tablewright.functions.missing import clean_double, col, count_present, fill
 from tablewright.operators.columns import numeric_columns
 from tablewright.operators.profile import describe
 from tablewright.operators.quantiles import exact_quantiles
+from tablewright.session import ensure_checkpoint_dir
+
+# The most row hashes that are broadcast, 8 bytes each.
+MOST_BROADCAST = 1_000_000
 
 
 def fill_missing(df: DataFrame, fills: dict) -> DataFrame:
@@ -178,6 +182,24 @@ def drop_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:
     return grouped.select(*[col(c) for c in df.columns])
 
 
+def drop_stored_duplicates(df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``drop_duplicates`` for a wide table that is cheap to read again.
+
+    Only hashes of the rows are shuffled at first. Rows whose hash occurs once pass
+    straight from the scan to the result; the others are compared whole. If more than
+    MOST_BROADCAST hashes occur repeatedly, most rows would be compared anyway, and all are.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    row_hash = F.xxhash64(*[col(c) for c in df.columns if c != key]).alias("__hash")
+    often = df.select(row_hash).groupBy("__hash").count().where("count > 1").select("__hash").checkpoint()
+    if often.count() > MOST_BROADCAST:
+        return drop_duplicates(df, key)
+    hashed, often = df.select("*", row_hash), F.broadcast(often)
+    single = hashed.join(often, "__hash", "left_anti").select(*[col(c) for c in df.columns])
+    several = hashed.join(often, "__hash", "left_semi").select(*[col(c) for c in df.columns])
+    return single.unionByName(drop_duplicates(several, key))
+
+
 def repeated_rows(df: DataFrame, key: str) -> DataFrame:
     """The keys of rows that equal a row with a smaller key in every other column.
 

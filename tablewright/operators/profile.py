@@ -2,16 +2,14 @@
 
 Every profile reads the table a fixed number of times whatever its width:
 numeric columns go through the two passes of ``quantiles.summarize_long``
-(moments and quantile brackets, then in-bracket values and bins together), and
-one more pass counts rows by (section, column, item) for missing values per
-row and text values. The result is one lazy plan; nothing is collected on the way.
+(moments and quantile brackets, then in-bracket values and bins together). Only
+figures of whole columns reach the driver, never values or rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +100,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Seque
     with no present value has count 0 and nulls. Two passes over the table."""
     columns = list(columns or numeric_columns(df, exclude))
     s = summarize_long(long_values(df, columns), probs=DESCRIBE_PROBS, names=["q25", "q50", "q75"],
-                       with_stats=True)
+                       with_stats=True).settled()
     out = (_column_frame(df, columns).join(s.stats, "column", "left")
            .join(s.quantiles.drop("n"), "column", "left").orderBy("__pos"))
     return out.select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"), "mean", "std",
@@ -146,52 +144,33 @@ def profile(df: DataFrame, key: str | None = None, bins: int = 10) -> DataFrame:
     missing columns; value: rows), 'value_counts' (per text column and value) and
     'bins' (per numeric column but the key: right-closed bin '1'..'10' counts).
 
-    The plan reads the table three times whatever its width: moments and quantile
-    brackets of all numeric columns, then their in-bracket values and bins
-    together, and one pass counting missing values per row, text values and
-    filled counts of other columns. Nothing is collected on the way; the small
-    aggregated passes are computed once into the cache because several sections
-    read them.
+    The table is read four times whatever its width: filled counts of all columns,
+    moments and quantile brackets of the numeric ones, then their in-bracket values
+    and bins together. The last pass, over text values and missing values per row,
+    runs when the result is read. Nothing stays in the cache.
     """
     columns = df.columns
-    numeric_all = numeric_columns(df)
-    numeric = [c for c in numeric_all if c != key]
-    texts = string_columns(df)
-    others = [c for c in columns if c not in numeric_all and c not in texts]
+    numeric = [c for c in numeric_columns(df) if c != key]
     schema = "section string, column string, item string, value double"
 
-    summary = summarize_long(long_values(df, numeric_all), probs=DESCRIBE_PROBS, names=["q25", "q50", "q75"],
-                             bins=bins, closed="right", with_stats=True)
+    filled = df.agg(F.count(F.lit(1)), *[count_present(df, c) for c in columns]).first()
+    rows, whole = filled[0], []
+    for c, present in zip(columns, filled[1:]):
+        share = 100.0 * (rows - present) / rows if rows else None
+        whole += [("info", c, "non_null", float(present)), ("nulls_by_column", c, "num_rows_missing", float(rows - present)),
+                  ("nulls_by_column", c, "percent_rows_missing", share)]
 
     structs = [F.struct(F.lit("nulls_by_row").alias("section"), F.lit(None).cast("string").alias("column"),
                         missing_count_row(df, columns).cast("string").alias("item"))]
-    for c in texts:
-        structs.append(F.struct(F.lit("value_counts").alias("section"), F.lit(c).alias("column"),
-                                clean(df, c).alias("item")))
-    for c in others:
-        structs.append(F.struct(F.lit("__present").alias("section"), F.lit(c).alias("column"),
-                                F.when(col(c).isNotNull(), F.lit("")).alias("item")))
+    structs += [F.struct(F.lit("value_counts").alias("section"), F.lit(c).alias("column"), clean(df, c).alias("item"))
+                for c in string_columns(df)]
     counted = (df.select(F.inline(F.array(*structs))).where(F.col("item").isNotNull())
-               .groupBy("section", "column", "item").agg(F.count(F.lit(1)).cast("double").alias("value"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    counted.count()
-
-    rows_total = counted.where(F.col("section") == "nulls_by_row").agg(F.sum("value")).scalar()
-    filled = (summary.stats.select("column", F.col("n").cast("double").alias("nn"))
-              .unionByName(counted.where(F.col("section").isin("value_counts", "__present"))
-                           .groupBy("column").agg(F.sum("value").alias("nn"))))
-    per_col = _column_frame(df, columns).join(filled, "column", "left").withColumn(
-        "nn", F.coalesce("nn", F.lit(0.0)))
-    info = per_col.select(F.lit("info").alias("section"), "column", F.lit("non_null").alias("item"),
-                          F.col("nn").alias("value"))
-    miss = F.lit(1.0) * rows_total - F.col("nn")
-    nulls = per_col.select(F.lit("nulls_by_column").alias("section"), "column", F.inline(F.array(
-        F.struct(F.lit("num_rows_missing").alias("item"), miss.alias("value")),
-        F.struct(F.lit("percent_rows_missing").alias("item"),
-                 F.when(rows_total > 0, F.lit(100.0) * miss / rows_total).alias("value")))))
-
-    parts = [info, nulls, counted.where(F.col("section").isin("nulls_by_row", "value_counts"))]
+               .groupBy("section", "column", "item").agg(F.count(F.lit(1)).cast("double").alias("value")))
+
+    parts = [_small_frame(df, whole, schema), counted]
     if numeric:
+        summary = summarize_long(long_values(df, numeric), probs=DESCRIBE_PROBS, names=["q25", "q50", "q75"],
+                                 bins=bins, closed="right", with_stats=True).settled()
         desc = (_column_frame(df, numeric).join(summary.stats, "column", "left")
                 .join(summary.quantiles.drop("n"), "column", "left")
                 .withColumn("n", F.coalesce("n", F.lit(0))))
@@ -199,7 +178,7 @@ def profile(df: DataFrame, key: str | None = None, bins: int = 10) -> DataFrame:
                  ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "max")]
         parts.append(desc.select(F.lit("describe").alias("section"), "column", F.inline(F.array(
             *[F.struct(F.lit(i).alias("item"), F.col(c).cast("double").alias("value")) for i, c in items]))))
-        parts.append(summary.bins.where(F.col("column").isin(numeric)).select(
+        parts.append(summary.bins.select(
             F.lit("bins").alias("section"), "column", F.col("bin").cast("string").alias("item"),
             F.col("count").cast("double").alias("value")))
     out = parts[0]

@@ -92,7 +92,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     left out. Without ``by`` and with ``keep_empty``, a column with no present
     value still gives a row with n 0 and null quantiles.
     """
-    result = exact_quantiles_long(long_values(df, columns, by), probs, by, names, accuracy)
+    summary = summarize_long(long_values(df, columns, by), by, probs, names, accuracy=accuracy)
+    result = summary.quantiles if by else summary.settled().quantiles
     if by or not keep_empty:
         return result
     spark = df.sparkSession
@@ -132,6 +133,13 @@ class Summary:
         if self.cached is not None:
             self.cached.unpersist()
 
+    def settled(self) -> Summary:
+        """The results for a table without groups, a few rows for each column, held by the driver; frees the cache."""
+        held = [None if part is None else part.sparkSession.createDataFrame(part.toArrow(), part.schema)
+                for part in (self.stats, self.quantiles, self.bins)]
+        self.release()
+        return Summary(*held)
+
 
 def _bin_edges_cols(bins: int, closed: str):
     lo0, hi0 = F.col("__min"), F.col("__max")

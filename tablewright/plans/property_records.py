@@ -158,7 +158,7 @@ def duplicate_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_duplicate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.drop_duplicates(properties(spark, data_dir), key=KEY)
+    return cleaning.drop_stored_duplicates(properties(spark, data_dir), key=KEY)
 
 
 def require_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

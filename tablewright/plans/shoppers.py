@@ -19,7 +19,7 @@ from tablewright.operators.profile import profile
 from tablewright.operators.sampling import head, three_way_split
 from tablewright.plans.acquisition import data_tag
 from tablewright.session import shared_dir
-from tablewright.sources.csv import read_csv, write_csv
+from tablewright.sources.csv import export_folder, read_csv, write_csv
 from tablewright.sources.tables import read_table
 
 KEY = "customer_id"
@@ -98,8 +98,12 @@ def export_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def export_shoppers_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write every shopper to a headed CSV folder (replacing it) and read it back with the declared schema."""
-    target = path or export_path(spark, data_dir)
+    """Write every shopper to headed CSV files and read them back with the declared schema.
+
+    Each export is a new folder under ``path`` that takes the place of the one before, which stays
+    whole for those who still read it.
+    """
+    target = export_folder(path or export_path(spark, data_dir))
     write_csv(shoppers(spark, data_dir), target)
     return read_csv(spark, target, SHOPPER_SCHEMA, multiline=True)
 

@@ -11,6 +11,10 @@ would come back empty).
 
 from __future__ import annotations
 
+import os
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +32,17 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV files under ``path``, replacing the folder's contents."""
-    df.write.mode(mode).options(**_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
+    """Write ``df`` as headed CSV files into ``path``, a folder that must not exist yet.
+
+    Files are bounded, because one with quoted line breaks is later read by a single task.
+    """
+    df.write.options(**_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def export_folder(path: str) -> str:
+    """A new folder for one more export under ``path``; the last by name is the newest."""
+    return os.path.join(path, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
 
 
 def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:

@@ -36,6 +36,13 @@ def test_projection_reaches_the_scan(spark):
     assert schemas and all(s.count(":") == 2 for s in schemas)
 
 
+def test_unique_records_are_not_shuffled_whole(spark):
+    tree = plan_of(property_records.drop_duplicate_properties(spark, data_dir("sf0.01"))).split("\n\n")[0].splitlines()
+    anti, semi = (next(i for i, line in enumerate(tree) if kind in line) for kind in ("LeftAnti", "LeftSemi"))
+    shuffles = [i for i, line in enumerate(tree) if "Exchange" in line and "Broadcast" not in line]
+    assert shuffles and all(anti < i < semi for i in shuffles)
+
+
 def test_split_has_no_global_window(spark):
     from tablewright.operators.sampling import three_way_split
     df = shoppers.shoppers(spark, data_dir("sf0.01"))

@@ -123,3 +123,15 @@ def test_scaling_changes_segments_but_no_totals(spark):
     assert got["count"].sum() == len(used)
     assert set(got["unscaled_cluster"]) == set(got["scaled_cluster"]) == set(range(5))
     assert not got.duplicated(["unscaled_cluster", "scaled_cluster"]).any()
+
+
+def test_profile_of_the_prepared_properties(spark):
+    path = data_dir("sf0.01")
+    prepared = property_pipeline.wrangle_property_dataset(spark, path).full.toPandas()
+    got = {(r["section"], r["column"], r["item"]): r["value"] for r in property_pipeline.wrangle_properties(spark, path).collect()}
+    for c in prepared.columns:
+        assert got["info", c, "non_null"] == prepared[c].notna().sum()
+    for c in prepared.select_dtypes("number").columns.drop("id"):
+        want = prepared[c].describe()
+        assert [got["describe", c, i] for i in want.index] == pytest.approx(want.tolist())
+        assert sum(got["bins", c, str(i)] for i in range(1, 11)) == want["count"]

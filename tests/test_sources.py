@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections import Counter
 
+from conftest import data_dir
+
+from tablewright.plans import shoppers
 from tablewright.session import shared_dir
 from tablewright.sources.csv import read_csv, write_csv
 from tablewright.sources.jdbc import jdbc_scan, jdbc_write
@@ -32,14 +36,23 @@ def same(a, b):
 def test_csv_round_trip_keeps_text_nan_and_nulls(spark):
     path = shared_dir(spark, "csv_test", uuid.uuid4().hex)
     df = spark.createDataFrame(ROWS, SCHEMA)
-    write_csv(df, path)
-    write_csv(df, path)
+    write_csv(df.coalesce(1), path, rows_per_file=2)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
     back = sorted(read_csv(spark, path, SCHEMA, multiline=True).collect())
     assert len(back) == len(ROWS)
     for got, want in zip(back, sorted(ROWS, key=lambda r: r[0])):
         assert all(same(g, w) for g, w in zip(got, want)), (got, want)
 
 
+def test_an_export_leaves_the_one_before_readable(spark, tmp_path):
+    first = shoppers.export_shoppers_csv(spark, data_dir("odd"), str(tmp_path))
+    second = shoppers.export_shoppers_csv(spark, data_dir("odd"), str(tmp_path))
+    rows = Counter(shoppers.shoppers(spark, data_dir("odd")).collect())
+    assert Counter(first.collect()) == Counter(second.collect()) == rows
+    newest = sorted(os.listdir(tmp_path))[-1]
+    assert newest in second.inputFiles()[0]
+
+
 def test_jdbc_reads_every_row_once_across_ranges(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     df = spark.createDataFrame([(i, f"v{i}") for i in [-5, 0, 1, 2, 3, 99, 100]], "k bigint, v string")

@@ -93,6 +93,20 @@ def test_dedup_keeps_smallest_key_nulls_equal(spark):
     assert clean.drop_duplicates(out, key="k").count() == out.count()
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_stored_duplicates(spark, monkeypatch, most):
+    """Rows with equal hashes but different values, as (null, 1) and (1, null), both stay."""
+    monkeypatch.setattr(clean, "MOST_BROADCAST", most)
+    nan = float("nan")
+    rows = [(1, None, 1.0, "x"), (2, 1.0, None, "x"), (3, None, 1.0, "x"), (4, nan, 0.0, None), (5, nan, -0.0, None), (6, 2.0, 2.0, "x "),
+            (7, 2.0, 2.0, "x"), (None, 2.0, 2.0, "x"), (8, None, None, None), (8, None, None, None), (None, 5.0, 5.0, "y")]
+    df = spark.createDataFrame(rows, "k bigint, a double, b double, `c.d` string")
+    out = clean.drop_stored_duplicates(df, "k")
+    assert out.columns == df.columns
+    assert sorted(r.k or 0 for r in out.collect()) == [0, 1, 2, 4, 6, 7, 8]
+    assert clean.drop_stored_duplicates(df.limit(0), "k").count() == 0
+
+
 def test_one_hot_sorted_levels_null_row_zero(spark):
     df = spark.createDataFrame([(1, "M"), (2, None), (3, "F")], "id bigint, g string")
     out = features.one_hot(df, ["g"]).orderBy("id").collect()
