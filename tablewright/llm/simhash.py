@@ -8,6 +8,10 @@ within 1 + 1 bits of the code word nearest to either. So every fingerprint goes
 to all code words within two bits of its halves (31 on average), and those at
 one anchor are compared there. Each anchor names only the smallest fingerprint
 of those it links, so a group of copies gives as many rows as it has members.
+
+An anchor near very many fingerprints is split by the bits of the other half: in
+three pieces of it, two linked fingerprints differ in two at most, so they meet
+where the third is equal.
 """
 
 from __future__ import annotations
@@ -25,7 +29,15 @@ from tablewright.session import ensure_checkpoint_dir
 
 MOST_BITS = 2
 PAIRWISE = 256
+# Fingerprints at an anchor from which on it may be split, and the number of words within two bits of one.
+CROWDED = 50_000
+WITHIN_TWO = 1 + 31 + 31 * 30 // 2
+# The most anchors to be split that are broadcast, 8 bytes each.
+MOST_BROADCAST = 1_000_000
+# The most words between fingerprints that a task compares at once.
+MOST_WORDS = 1 << 22
 ROWS = 1 << 16
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(text: str | None, words_each: int, seed: int = 42) -> int:
@@ -78,15 +90,26 @@ def _smallest_linked(values: np.ndarray, most: int) -> np.ndarray:
     """For ascending distinct fingerprints, the index of the smallest one linked to each, over any number of steps."""
     n = len(values)
     if n <= PAIRWISE:
-        a, b = np.nonzero(np.bitwise_count(values[:, None] ^ values[None, :]) <= most)
-    else:
-        # Two values within two bits have a word between them that is one bit from each, or are one apart.
-        near = np.concatenate([values, *[values ^ np.uint64(1 << k) for k in range(64)]])
-        a = np.tile(np.arange(n), 65)
-        b = np.unique(near, return_inverse=True)[1]
+        return _smallest_joined(n, *np.nonzero(np.bitwise_count(values[:, None] ^ values[None, :]) <= most))
+    # Two values within two bits have a word between them that is one bit from each, or are one apart. Those words are
+    # compared in parts, and what a part has joined is one value in the next.
+    root, parts = np.arange(n), 65 * n // MOST_WORDS + 1
+    for part in range(parts):
+        near, owners = [], []
+        for flip in (0, *(1 << k for k in range(64))):
+            words = values ^ np.uint64(flip)
+            own = np.flatnonzero((words * MIX >> np.uint64(32)) % np.uint64(parts) == part)
+            near.append(words[own])
+            owners.append(root[own])
+        root = _smallest_joined(n, np.concatenate(owners), np.unique(np.concatenate(near), return_inverse=True)[1])[root]
+    return root
+
+
+def _smallest_joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n items, the smallest that it is joined to, if item a[i] belongs to group b[i] for every i."""
     root = np.arange(n)
     while True:
-        shared = np.full(int(b.max()) + 1, n)
+        shared = np.full(int(b.max(initial=0)) + 1, n)
         np.minimum.at(shared, b, root[a])
         new = root.copy()
         np.minimum.at(new, a, shared[b])
@@ -126,6 +149,28 @@ def _link(batches, most: int):
         yield links(*map(np.concatenate, zip(*held)))
 
 
+def _split_crowded(near: DataFrame, prints: DataFrame, halves: list[Column]) -> DataFrame:
+    """``near`` with three narrower places instead of each anchor that more than CROWDED fingerprints may share.
+
+    Only halves that many fingerprints have are counted at anchors; all others together add at most CROWDED to one.
+    """
+    often = (prints.select(F.explode(F.array(*halves)).alias("half")).groupBy("half").count()
+             .where(F.col("count") > CROWDED // WITHIN_TWO))
+    crowded = (often.select(F.explode(_anchors(F.col("half"))).alias("anchor"), "count")
+               .groupBy("anchor").agg(F.sum("count").alias("held")).where(F.col("held") > CROWDED)
+               .select("anchor", F.lit(True).alias("split")).checkpoint())
+    n = crowded.count()
+    if not n:
+        return near
+    anchor, value = F.col("anchor"), F.col("fingerprint")
+    other = F.when(anchor.bitwiseAND(1 << 31) == 0, F.shiftrightunsigned(value, 32)).otherwise(value)
+    pieces = [F.shiftleft(F.shiftrightunsigned(other, 11 * k).bitwiseAND((1 << bits) - 1), 32).bitwiseOR(k + 1 << 43)
+              for k, bits in enumerate((11, 11, 10))]
+    places = F.when(F.col("split"), F.array(*pieces)).otherwise(F.array(F.lit(0).cast("bigint")))
+    return (near.join(F.broadcast(crowded) if n <= MOST_BROADCAST else crowded, "anchor", "left")
+            .select(anchor, value, F.explode(places).alias("place")).select(anchor.bitwiseOR(F.col("place")).alias("anchor"), value))
+
+
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """(node, root) of fingerprints with a smaller one in reach over links of two bits or fewer.
 
@@ -133,12 +178,13 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     """
     ship_package(prints.sparkSession)
     value = F.col("fingerprint")
-    halves = [F.shiftrightunsigned(value, k).bitwiseAND(0x7FFFFFFF) for k in (0, 32)]
     # The half's number goes into a bit that code words leave free.
-    anchors = F.concat(_anchors(halves[0]), F.transform(_anchors(halves[1]), lambda x: x.bitwiseOR(1 << 31)))
+    halves = [F.shiftrightunsigned(value, 32 * k).bitwiseAND(0x7FFFFFFF).bitwiseOR(k << 31) for k in (0, 1)]
+    anchors = F.concat(*map(_anchors, halves))
     # Fingerprints are small and come in few partitions, but each is copied to some 60 anchors: deal them to all cores.
     tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.rdd.getNumPartitions())
     near = prints.repartition(tasks, "fingerprint").select(F.explode(anchors).alias("anchor"), "fingerprint")
+    near = _split_crowded(near, prints, halves)
     links = (near.repartition("anchor").sortWithinPartitions("anchor", "fingerprint")
              .mapInArrow(lambda batches: _link(batches, MOST_BITS), "a bigint, b bigint"))
     return connected_components(links)

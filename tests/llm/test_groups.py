@@ -91,14 +91,38 @@ def test_near_duplicates_beside_columns_of_the_same_names(odd_docs):
     assert simhash.one_of_each(clashing.checkpoint()).columns == clashing.columns
 
 
-@pytest.mark.parametrize("n", [5, 300])
-def test_links_at_an_anchor(n):
-    """Both ways of comparing the values at one anchor, on a chain and on random neighbours."""
+def neighbours(n):
+    """Random fingerprints, most of them within two bits of another."""
     rng = random.Random(n)
     values = {rng.getrandbits(64)}
     while len(values) < n:
         values.add(rng.choice(sorted(values)) ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) ^ (rng.random() < .3) * 7)
-    held = np.array(sorted(values), "uint64")
+    return sorted(values)
+
+
+@pytest.mark.parametrize("crowded, broadcast", [(50_000, 10), (20, 10**6), (20, 0)])
+def test_links_across_split_anchors(spark, monkeypatch, crowded, broadcast):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    monkeypatch.setattr(simhash, "MOST_BROADCAST", broadcast)
+    values = neighbours(600)
+    signed = np.array(values, "uint64").view("int64").tolist()
+    first = plain_groups([(v, v) for v in values])
+    found = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint").checkpoint()).collect()
+    # Components are named by the smallest signed value here.
+    groups, want = defaultdict(set), defaultdict(set)
+    roots = dict(map(tuple, found))
+    for v, s in zip(values, signed):
+        groups[roots.get(s, s)].add(v)
+    for v, root in first:
+        want[root].add(v)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, want.values()))
+
+
+@pytest.mark.parametrize("n, words", [(5, 1 << 22), (300, 1 << 22), (300, 1000)])
+def test_links_at_an_anchor(monkeypatch, n, words):
+    """All ways of comparing the values at one anchor, on a chain and on random neighbours."""
+    monkeypatch.setattr(simhash, "MOST_WORDS", words)
+    held = np.array(neighbours(n), "uint64")
     got = held[simhash._smallest_linked(held, 2)].tolist()
     want = plain_groups([(v, v) for v in held.tolist()])
     assert Counter(zip(held.tolist(), got)) == want
