@@ -23,6 +23,10 @@ from tablewright.session import ensure_checkpoint_dir
 # The masks for items from a number of words on. Whichever fifth of an item's words was replaced (of 20 words, if it has
 # more), one of its masks still fits somewhere between them.
 MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
     5: ("1111", "10111", "11011", "11101"),
     7: ("11111", "110111", "111011"),
     8: ("111111", "1101111", "1111011"),
@@ -89,12 +93,7 @@ def _filter(slots: DataFrame, bits: int) -> bytes:
     return words.tobytes()
 
 
-def _masks_for(n_words: int) -> tuple[str, ...]:
-    """The masks for an item, none if it is too short to be looked for."""
-    return MASKS[max(n for n in MASKS if n <= n_words)] if n_words >= min(MASKS) else ()
-
-
-def _item_seeds(items: DataFrame, id: str, text: str) -> DataFrame:
+def _item_seeds(items: DataFrame, id: str, text: str, least_words: int) -> DataFrame:
     """(item, mask, seed, place, start, words) of every place: ``words`` are up to WINDOW of the item's around it."""
     kind = items.schema[id].dataType.simpleString()
 
@@ -103,7 +102,8 @@ def _item_seeds(items: DataFrame, id: str, text: str) -> DataFrame:
             for i, item in enumerate(batch.column(1).to_pylist()):
                 words = word_hashes(item)
                 compared = min(len(words), WINDOW)
-                for mask in _masks_for(len(words)):
+                masks = MASKS[max(n for n in MASKS if n <= len(words))] if len(words) >= max(1, least_words) else ()
+                for mask in masks:
                     made = seeds(words, mask)
                     for first in range(0, len(made), MOST_ROWS):
                         places = np.arange(first, min(first + MOST_ROWS, len(made)))
@@ -155,7 +155,7 @@ def _document_seeds(docs: DataFrame, id: str, text: str, masks: list[str], bits:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text",
-               item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+               item_id: str = "item_id", item_text: str = "text", least_words: int = 5) -> DataFrame:
     """(id, item_id, agreeing, compared, first_word): each document with each benchmark item it repeats.
 
     Words are runs of letters and digits, lower-cased. An item counts as repeated
@@ -163,8 +163,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     document at the same distances (of all its words, if it has fewer).
     ``agreeing`` and ``compared`` are those of the best such place, and
     ``first_word`` is where the item starts there, in words from 0 (negative if
-    the document has lost its start). Items of fewer than five words are not
-    looked for; null and empty texts give no rows; repeated rows give one.
+    the document has lost its start). Items of fewer than ``least_words`` words are
+    not looked for: a name or a short phrase is no sign that a document holds a
+    benchmark. With a lower number, items of up to four words are found word for
+    word. Null and empty texts give no rows; repeated rows give one.
 
     The benchmark's hashes first become two bit filters, sized by their number, which
     every task holds; they only spare the join hopeless rows.
@@ -172,7 +174,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    known = _item_seeds(items, item_id, item_text).checkpoint()
+    known = _item_seeds(items, item_id, item_text, least_words).checkpoint()
     masks = sorted(r["mask"] for r in known.select("mask").distinct().collect())
     bits = min(MOST_BITS, max(LEAST_BITS, (SLOTS_EACH * known.count()).bit_length()))
     filters = tuple(_filter(known.select(slot.alias("slot")), bits) for slot in (

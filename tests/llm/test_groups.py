@@ -150,6 +150,9 @@ def test_leaks(spark, odd_docs, no_docs):
     bench = spark.createDataFrame([(i, ", ".join(w)) for i, w in items.items()] + [(9, None), (None, "")], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): r.first_word for r in leaks.find_leaks(table, bench).collect()}
     assert found == {(11, 0): 50, (12, 0): 9, (13, 1): 0, (14, 2): 4, (16, 4): -50}
+    short = spark.createDataFrame([(n, " ".join(items[3][:n])) for n in range(4)] + [(4, "x " * 4)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.first_word for r in leaks.find_leaks(table, short, least_words=0).collect()}
+    assert found == {(15, 1): 20, (15, 2): 20, (15, 3): 20}
     assert {r.doc_id for r in leaks.without_leaks(table.checkpoint(), bench).collect()} == {10, 15, 17}
     assert leaks.find_leaks(no_docs, bench).count() == 0
     assert leaks.find_leaks(odd_docs, bench).count() == 0
