@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import clean, col, missing, present, safe_gt_zero
-from tablewright.operators.clean import repeated_rows
+from tablewright.operators.clean import repeated_rows, split_by_key
 from tablewright.plans import property_config as cfg
 from tablewright.session import ensure_checkpoint_dir, shared_dir
 from tablewright.sources.tables import read_table
@@ -53,7 +53,8 @@ def validate_property_records(spark: SparkSession, data_dir: str, folder: str |
     records = read_table(spark, data_dir, "property_records")
     lookups = {alias: read_table(spark, data_dir, table) for table, _, _, alias in cfg.LOOKUPS}
     problems = property_problems(records, lookups).checkpoint()
-    folder, bad = folder or shared_dir(spark, "validated", uuid.uuid4().hex), problems.select("id").distinct()
-    records.join(bad, "id", "left_anti").write.parquet(f"{folder}/sound")
-    records.join(bad, "id", "left_semi").write.parquet(f"{folder}/quarantine")
+    folder = folder or shared_dir(spark, "validated", uuid.uuid4().hex)
+    bad, sound = split_by_key(records, "id", problems)
+    sound.write.parquet(f"{folder}/sound")
+    bad.write.parquet(f"{folder}/quarantine")
     return problems

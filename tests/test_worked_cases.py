@@ -6,12 +6,15 @@ import datetime as dt
 import math
 
 import pytest
+from conftest import data_dir
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.functions.distributions import f_upper_p_values, t_two_sided_p_values
 from tablewright.functions.hashing import seeded_hash
 from tablewright.operators import clean, cluster, features, profile, quantiles, relational, sampling, stats
 from tablewright.operators.chartdata import histogram
+from tablewright.plans import validation
 
 NAN = float("nan")
 
@@ -107,6 +110,31 @@ def test_stored_duplicates(spark, monkeypatch, most):
     assert clean.drop_stored_duplicates(df.limit(0), "k").count() == 0
 
 
+@pytest.mark.parametrize("bits", [2, 1 << 28])
+def test_rows_are_split_by_listed_keys(spark, monkeypatch, bits):
+    """Also where keys that are not listed share the bit of one that is."""
+    monkeypatch.setattr(clean, "KEY_BITS", bits)
+    rows = [(k, f"v{k}") for k in [None, -7, 0, 1, 2, 2, 3, 1 << 40]]
+    df = spark.createDataFrame(rows, "k bigint, `c.d` string")
+    listed = spark.createDataFrame([(2,), (2,), (1 << 40,), (-7,), (None,), (99,)], "k bigint")
+    found, others = clean.split_by_key(df, "k", listed)
+    assert found.columns == others.columns == df.columns
+    assert sorted(r.k for r in found.collect()) == [-7, 2, 2, 1 << 40]
+    assert sorted(r["c.d"] for r in others.collect()) == ["v0", "v1", "v3", "vNone"]
+
+
+def test_checked_records_are_stored_apart_without_shuffling_sound_ones(spark, monkeypatch, tmp_path):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **named: (
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, path, *args, **named))[1])
+    problems = {r.id for r in validation.validate_property_records(spark, data_dir("sf0.001"), str(tmp_path)).collect()}
+    sound, bad = (spark.read.parquet(str(tmp_path / name)) for name in ("sound", "quarantine"))
+    assert {r.id for r in bad.select("id").collect()} == problems
+    assert sound.count() + bad.count() == spark.read.parquet(f"{data_dir('sf0.001')}/property_records.parquet").count()
+    assert len(plans) == 2 and all("__bitmap" in plan for plan in plans)
+
+
 def test_one_hot_sorted_levels_null_row_zero(spark):
     df = spark.createDataFrame([(1, "M"), (2, None), (3, "F")], "id bigint, g string")
     out = features.one_hot(df, ["g"]).orderBy("id").collect()
