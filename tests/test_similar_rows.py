@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tablewright.operators import nearest
 from tablewright.operators.impute import impute_medians
 from tablewright.operators.nearest import nearest_similar
 
@@ -76,3 +77,21 @@ def test_imputed_values_come_from_the_closest_level_that_has_any(spark):
 def test_imputing_an_empty_table(spark):
     df = spark.createDataFrame([], "zip int, area double")
     assert impute_medians(df, ["area"], ["zip"]).collect() == []
+
+
+def test_pairs_are_shuffled_once_for_each_search(spark, monkeypatch):
+    plans, search = [], nearest._found_within
+
+    def watched(*args):
+        found = search(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(nearest, "_found_within", watched)
+    homes = [(i, i, 34.0 + i / 1000, -118.0, 100.0 + i) for i in range(40)]
+    df = spark.createDataFrame(homes, "id bigint, parcel bigint, lat double, lon double, area double")
+    found = nearest.nearest_similar(df, df.drop("id"), "parcel", "lat", "lon", "area", count=2)
+    assert found.count() == 80
+    for plan in plans:
+        after_join = plan[:plan.index("Join")]
+        assert after_join.count("Exchange hashpartitioning") == 1
