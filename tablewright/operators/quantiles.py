@@ -26,9 +26,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import clean_double, col
@@ -52,9 +53,10 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """(by..., column, value) for every present value of the named columns, as doubles."""
-    structs = [F.struct(F.lit(c).alias("column"), clean_double(df, c).alias("value")) for c in columns]
-    long = df.select(*[col(b) for b in by], F.inline(F.array(*structs)))
-    return long.where(F.col("value").isNotNull())
+    values = F.posexplode(F.array(*[clean_double(df, c) for c in columns])).alias("__at", "value")
+    name = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("__at") + 1)
+    long = df.select(*[col(b) for b in by], values).where(F.col("value").isNotNull())
+    return long.select(*[col(b) for b in by], name.alias("column"), "value")
 
 
 def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
@@ -218,26 +220,33 @@ def summarize_long(long: DataFrame, by: Sequence[str] = (), probs: Sequence[floa
         cols += [*_bin_edges_cols(bins, closed), F.lit(bins).cast("double").alias("__nb")]
         carried += ["__a", "__bb", "__nb"]
     bounds = first.select(*cols)
-    joined = join_per_group(long, bounds, keys) if by else long.join(F.broadcast(bounds), keys)
-    v = F.col("value")
-    # The bracket and edge columns depend only on the group key; carrying them through
-    # the grouping spares a second join with the bounds later.
-    group_cols = list(kcols) + carried
-    sums = [F.count("*").alias("__c")]
+    # Java does not compile long generated methods but interprets them, many times slower.
+    # What is worked out for each value is therefore short; the rest follows from the counts.
+    v, marks = F.col("value"), {}
     if k:
         inside = [(v >= F.col(f"__lo{i}")) & (v <= F.col(f"__hi{i}")) for i in range(k)]
-        any_inside = inside[0]
-        for c in inside[1:]:
-            any_inside = any_inside | c
-        group_cols.append(F.when(any_inside, v).alias("__cv"))
-        sums += [F.sum(F.when(v < F.col(f"__lo{i}"), 1).otherwise(0)).alias(f"__below{i}") for i in range(k)]
+        below = [F.when(v < F.col(f"__lo{i}"), 1 << i).otherwise(0) for i in range(k)]
+        marks["__cv"] = F.when(reduce(Column.__or__, inside), v)
+        marks["__below"] = reduce(Column.bitwiseOR, below)
     if bins:
-        if closed == "right":
-            hits = [F.when(v > _edge(i), 1).otherwise(0) for i in range(1, bins)]
-        else:
-            hits = [F.when(v >= _edge(i), 1).otherwise(0) for i in range(1, bins)]
-        group_cols.append((F.lit(1) + sum(hits, F.lit(0))).cast("int").alias("__bin"))
-    counted = joined.groupBy(*group_cols).agg(*sums)
+        first_bin = F
+        for i in range(1, bins):
+            edge = F.col(f"__e{i}")
+            first_bin = first_bin.when(v <= edge if closed == "right" else v < edge, i)
+        marks["__bin"] = first_bin.otherwise(bins) if bins > 1 else F.lit(1)
+    edged = bounds.withColumns({f"__e{i}": _edge(i) for i in range(1, bins or 1)})
+    if by:
+        # The bracket and edge columns depend only on the group key; carrying them through
+        # the grouping spares a second join with the bounds, which may be many.
+        marked = join_per_group(long, edged, keys).select(*kcols, *carried, *[m.alias(n) for n, m in marks.items()])
+        counted = marked.groupBy(*kcols, *carried, *marks).agg(F.count("*").alias("__c"))
+    else:
+        marked = long.join(F.broadcast(edged), keys).select(*kcols, *[m.alias(n) for n, m in marks.items()])
+        counted = marked.groupBy(*kcols, *marks).agg(F.count("*").alias("__c"))
+        counted = counted.join(F.broadcast(bounds.select(*kcols, *carried)), keys)
+    if k:
+        counted = counted.withColumns({f"__below{i}": F.when(F.getbit("__below", F.lit(i)) == 1, F.col("__c")).otherwise(0)
+                                       for i in range(k)}).drop("__below")
     if k:
         # Read for slices, for values and for bins, but only made once.
         counted = counted.persist(StorageLevel.MEMORY_AND_DISK)

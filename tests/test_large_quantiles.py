@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +49,18 @@ def test_box_stats_spread_large_groups(spark):
     assert (a["n"], a["median"], a["whisker_low"], a["whisker_high"], a["outliers"]) == (25_001, 12_500.0, 0.0, 24_999.0, 1)
     assert (b["n"], b["q1"], b["q3"], b["outliers"]) == (1, 3.0, 3.0, 0)
     assert "__salt" in box._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_step_for_each_value_is_short_enough_to_be_compiled(spark, capsys):
+    names = [f"c{i}" for i in range(46)]
+    df = spark.range(50).select(*[F.when(F.col("id") != i, F.col("id").cast("double")).alias(c) for i, c in enumerate(names)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else there is no code before the query runs
+    try:
+        summary = quantiles.summarize_long(quantiles.long_values(df, names), probs=[0.25, 0.5, 0.75], bins=10, with_stats=True)
+        summary.release()
+        summary.cached.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # the most bytes of a method that Java compiles
